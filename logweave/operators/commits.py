@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_utf8
 from logweave.operators.ordered import previous_in_order
+from logweave.operators.records import record_columns
 
 GROUP_PARTITION = ["group_id", "topic", "partition"]
 
@@ -103,7 +104,7 @@ def resume_from_commits(records: DataFrame, commits: DataFrame, group: str) -> D
     at their earliest offset.
     """
     topics = commits.filter(F.col("group_id") == group).select("topic").distinct()
-    recs = records.join(topics, "topic", "left_semi").dropDuplicates(["topic", "partition", "offset"])
+    recs = record_columns(records.join(topics, "topic", "left_semi"), "key", "value")
     starts = group_start_offsets(recs, commits, group)
     return after_positions(recs, starts).select(
         "topic", "partition", "offset", decode_utf8("key").alias("key"),

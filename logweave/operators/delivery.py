@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.layouts import numbered_payload, receipt_line
 from logweave.functions.text import decode_utf8, utf8_bytes
-from logweave.operators.records import RECORD_ID, distinct_records
+from logweave.operators.records import RECORD_ID, record_columns
 
 
 def outbox_messages(outbox: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def outbox_to_messages(outbox: DataFrame) -> DataFrame:
 
 def _landed(raw: DataFrame) -> DataFrame:
     """Distinct records that carry a message id."""
-    return (distinct_records(raw).filter(F.col("msg_id").isNotNull())
+    return (record_columns(raw, "msg_id", "timestamp").filter(F.col("msg_id").isNotNull())
             .select("msg_id", *RECORD_ID, "timestamp"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_utf8
-from logweave.operators.records import RECORD_ID, distinct_records
+from logweave.operators.records import record_columns
 
 
 def top_n_per_group(rows: DataFrame, group: list[str], order: list[Column], n: int,
@@ -34,7 +34,7 @@ def top_n_per_group(rows: DataFrame, group: list[str], order: list[Column], n: i
 
 def key_counts(raw: DataFrame, decoded: bool = True) -> DataFrame:
     """Distinct records per (topic, key); null keys form their own group."""
-    records = distinct_records(raw).select("topic", "key")
+    records = record_columns(raw, "key").select("topic", "key")
     counts = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n_records"))
     if decoded:
         counts = counts.withColumn("key", decode_utf8("key"))
@@ -48,7 +48,7 @@ def top_keys(raw: DataFrame, n: int = 10) -> DataFrame:
     Ranking is exact and done per (topic, key bucket) first, so a topic with
     very many keys is not sorted in one task.
     """
-    counts = (distinct_records(raw).filter(F.col("key").isNotNull())
+    counts = (record_columns(raw, "key").filter(F.col("key").isNotNull())
               .groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n_records"))
               .withColumn("key", decode_utf8("key")))
     ranked = top_n_per_group(counts, ["topic"],
@@ -74,7 +74,7 @@ def value_size_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     Sizes of distinct records with non-null values.  The percentile sketch
     returns sizes that occur, with rank error at most ``1/accuracy``.
     """
-    sizes = (distinct_records(raw).filter(F.col("value").isNotNull())
+    sizes = (record_columns(raw, "value").filter(F.col("value").isNotNull())
              .select("topic", F.octet_length("value").alias("size")))
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return (sizes.groupBy("topic")
@@ -94,7 +94,7 @@ def hot_key_partition_load(raw: DataFrame) -> DataFrame:
     several key groups tie for the largest, ``top_key_is_null`` is true if
     any of them is the null group.
     """
-    per_key = (distinct_records(raw).select("topic", "partition", "key")
+    per_key = (record_columns(raw, "key").select("topic", "partition", "key")
                .groupBy("topic", "partition", "key").agg(F.count(F.lit(1)).alias("n")))
     return (per_key.groupBy("topic", "partition")
             .agg(F.sum("n").cast("bigint").alias("n_records"),
@@ -114,7 +114,8 @@ def compacted_snapshot(raw: DataFrame, compact_topics: DataFrame) -> DataFrame:
     partial aggregate, so a hot key is reduced in every task before the
     shuffle.
     """
-    keyed = (raw.join(compact_topics.select("topic").distinct(), "topic", "left_semi")
+    keyed = (record_columns(raw.join(compact_topics.select("topic").distinct(), "topic",
+                                     "left_semi"), "key", "value")
              .filter(F.col("key").isNotNull())
              .select("topic", "partition", "key", "offset", "value"))
     latest = (keyed.groupBy("topic", "partition", "key")

@@ -45,17 +45,33 @@ def map_values(records: DataFrame, fn: Callable[[Column], Column] = lambda c: c)
 def distinct_records(raw: DataFrame, keep_first_batch: bool = False) -> DataFrame:
     """One row per (topic, partition, offset), however often it was received.
 
-    With ``keep_first_batch`` the batch column becomes ``first_batch_id``, the
-    smallest batch that received the record; the other columns are equal on
-    all copies, so any copy's values may be kept.
+    Copies received in one batch are identical.  When a record was received
+    in several batches, the copy of the earliest batch is kept, so the
+    result is the same whatever the order of rows; with ``keep_first_batch``
+    that batch is returned as ``first_batch_id``.  Select the needed columns
+    before calling: every remaining column is carried through the shuffle.
+    The aggregation is partial, so copies collapse before the exchange.
     """
-    if not keep_first_batch:
+    if "batch_id" not in raw.columns:
         return raw.dropDuplicates(RECORD_ID)
     payload = [c for c in raw.columns if c not in RECORD_ID and c != "batch_id"]
-    return (raw.groupBy(*RECORD_ID)
-            .agg(*[F.first(c, ignorenulls=False).alias(c) for c in payload],
-                 F.min("batch_id").alias("first_batch_id"))
-            .select(*RECORD_ID, *payload, "first_batch_id"))
+    first = F.min_by(F.struct(*[F.col(c) for c in payload]), F.col("batch_id")) if payload else None
+    aggs = [F.min("batch_id").alias("first_batch_id")]
+    if first is not None:
+        aggs.append(first.alias("_first"))
+    out = raw.groupBy(*RECORD_ID).agg(*aggs)
+    cols = [*RECORD_ID, *[F.col("_first").getField(c).alias(c) for c in payload]]
+    if keep_first_batch:
+        cols.append("first_batch_id")
+    else:
+        cols.append(F.col("first_batch_id").alias("batch_id"))
+    return out.select(*cols)
+
+
+def record_columns(raw: DataFrame, *cols: str, keep_first_batch: bool = False) -> DataFrame:
+    """Distinct records carrying only the identity and ``cols``."""
+    sel = [*RECORD_ID, *cols] + (["batch_id"] if "batch_id" in raw.columns else [])
+    return distinct_records(raw.select(*sel), keep_first_batch)
 
 
 def dedup_records(raw: DataFrame) -> DataFrame:
@@ -98,26 +114,27 @@ def split_known_topics(records: DataFrame, catalog: DataFrame) -> tuple[DataFram
 
 
 def batch_start(batch_id: Column | str, origin: str, batch_seconds: int = 3600) -> Column:
-    """Start time of a batch: ``origin`` plus ``batch_id`` batch lengths."""
+    """Start time of a batch: ``origin`` plus ``batch_id`` batch lengths (no time zone)."""
     b = F.col(batch_id) if isinstance(batch_id, str) else batch_id
-    return F.timestamp_micros(
-        F.unix_micros(F.lit(origin).cast("timestamp")) + b * F.lit(batch_seconds * 1_000_000))
+    return F.timestamp_add("SECOND", b * F.lit(batch_seconds),
+                           F.lit(origin).cast("timestamp_ntz"))
 
 
 def seconds_before(later: Column, earlier: Column) -> Column:
     """Whole seconds (rounded down) from ``earlier`` to ``later``."""
     from logweave.functions.text import floor_div
 
-    return floor_div(F.unix_micros(later) - F.unix_micros(earlier), 1_000_000)
+    micros = F.timestamp_diff("MICROSECOND", earlier.cast("timestamp_ntz"),
+                              later.cast("timestamp_ntz"))
+    return floor_div(micros, 1_000_000)
 
 
 def late_records(raw: DataFrame, origin: str, max_delay_s: int = 3600,
                  batch_seconds: int = 3600) -> DataFrame:
     """Records whose own timestamp lies more than ``max_delay_s`` before the
     start of the batch that first received them."""
-    firsts = (raw.groupBy(*RECORD_ID)
-              .agg(F.first("timestamp").alias("timestamp"),
-                   F.min("batch_id").alias("first_batch_id")))
+    firsts = distinct_records(raw.select(*RECORD_ID, "timestamp", "batch_id"),
+                              keep_first_batch=True)
     lateness = seconds_before(batch_start("first_batch_id", origin, batch_seconds),
                               F.col("timestamp"))
     return (firsts.withColumn("lateness_s", lateness)
