@@ -25,7 +25,7 @@ def latest_positions(commits: DataFrame) -> DataFrame:
                          F.col("c.committed_at").alias("committed_at"))
 
 
-def commit_regressions(commits: DataFrame, slice_seconds: int = 86400) -> DataFrame:
+def commit_regressions(commits: DataFrame) -> DataFrame:
     """Commits whose ``next_offset`` is below that of the commit just before.
 
     Commits are ordered by ``committed_at`` then ``next_offset`` per group and
@@ -33,7 +33,7 @@ def commit_regressions(commits: DataFrame, slice_seconds: int = 86400) -> DataFr
     long commit history is not sorted in one task.
     """
     distinct = commits.select(*GROUP_PARTITION, "committed_at", "next_offset").distinct()
-    day = F.floor(F.unix_seconds("committed_at") / F.lit(slice_seconds))
+    day = F.to_date("committed_at")
     with_prev = previous_in_order(distinct, GROUP_PARTITION, ["committed_at"],
                                   ["next_offset"], day)
     return (with_prev.filter(F.col("next_offset") < F.col("prev_next_offset"))
