@@ -2,8 +2,9 @@
 
 A printed report line may itself contain line breaks (a multi-line message
 value).  To keep one row per line in the files, backslash, CR and LF inside a
-line are written as ``\\\\``, ``\\r`` and ``\\n``; ``read_written_lines``
-reverses that, so a write followed by a read returns the lines unchanged.
+line are written as ``\\\\``, ``\\r`` and ``\\n``, and a null line as ``\\N``;
+``read_written_lines`` reverses that, so a write followed by a read returns
+the lines unchanged.
 """
 
 from __future__ import annotations
@@ -12,12 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# How a null line is written: backslash and N, which no escaped text produces.
+NULL_LINE = "\\N"
+
+
 def escape_line(c: Column | str) -> Column:
     """Escape backslash, CR and LF so a line stays on one text line."""
     x = F.col(c) if isinstance(c, str) else c
-    x = F.replace(x, F.lit("\\"), F.lit("\\\\"))
-    x = F.replace(x, F.lit("\n"), F.lit("\\n"))
-    return F.replace(x, F.lit("\r"), F.lit("\\r"))
+    e = F.replace(x, F.lit("\\"), F.lit("\\\\"))
+    e = F.replace(e, F.lit("\n"), F.lit("\\n"))
+    e = F.replace(e, F.lit("\r"), F.lit("\\r"))
+    return F.coalesce(e, F.lit(NULL_LINE))
 
 
 def unescape_line(c: Column | str) -> Column:
@@ -31,7 +37,8 @@ def unescape_line(c: Column | str) -> Column:
     restored = F.transform(
         pieces, lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")),
                                     F.lit("\\r"), F.lit("\r")))
-    return F.array_join(restored, "\\")
+    return F.when(x == F.lit(NULL_LINE), F.lit(None).cast("string")).otherwise(
+        F.array_join(restored, "\\"))
 
 
 def write_lines(df: DataFrame, line: Column | str, path: str, mode: str = "overwrite") -> None:

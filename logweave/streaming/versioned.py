@@ -1,0 +1,53 @@
+"""Small per-batch tables versioned by streaming batch number.
+
+A ``foreachBatch`` handler that keeps a small table across batches (offset
+positions, a sketch) writes version ``n`` from version ``n - 1`` and batch
+``n``.  A batch retried after a crash rewrites the same version from the same
+inputs, so retries are harmless, and a restart continues from the last
+committed batch's version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from logweave.streaming.consume import path_exists
+
+
+def version_path(folder: str, batch_id: int) -> str:
+    return f"{folder.rstrip('/')}/v={batch_id:012d}"
+
+
+def read_previous(spark: SparkSession, folder: str, batch_id: int,
+                  empty: DataFrame) -> DataFrame:
+    """The newest version written before ``batch_id`` (``empty`` if none).
+
+    Every handled batch writes a version, so the previous one is
+    ``batch_id - 1``; older versions are searched only after a gap.
+    """
+    for b in range(batch_id - 1, -1, -1):
+        path = version_path(folder, b)
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return spark.read.schema(empty.schema).parquet(path)
+        if b < batch_id - 64:
+            break
+    return empty
+
+
+def write_version(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write (or rewrite) version ``batch_id``."""
+    df.write.mode("overwrite").parquet(version_path(folder, batch_id))
+
+
+def read_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of the newest complete version in ``folder``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root)
+                   if st.getPath().getName().startswith("v=")
+                   and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+    if not names:
+        raise FileNotFoundError(f"no complete version under {folder}")
+    return spark.read.parquet(f"{folder.rstrip('/')}/{names[-1]}")
