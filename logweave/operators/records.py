@@ -21,10 +21,14 @@ RECORD_ID = ["topic", "partition", "offset"]
 def decode_records(raw: DataFrame) -> DataFrame:
     """Key and value bytes to text (malformed UTF-8 -> U+FFFD, null kept).
 
-    Every other column passes through; row count is unchanged.
+    Either column may be absent; every other column passes through and the
+    row count is unchanged.
     """
-    return (raw.withColumn("key", decode_utf8("key"))
-            .withColumn("value", decode_utf8("value")))
+    out = raw
+    for c in ("key", "value"):
+        if c in raw.columns:
+            out = out.withColumn(c, decode_utf8(c))
+    return out
 
 
 def key_values(records: DataFrame) -> DataFrame:
