@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # A line ends at CR LF, a lone CR or a lone LF.
 LINE_BREAK = "\r\n|\r|\n"
+# One line terminator at the very end of a text.
+FINAL_BREAK = "(\r\n|\r|\n)\\z"
 # The only token separator: one space character U+0020.
 SPACE = " "
 
@@ -43,11 +45,12 @@ def split_lines(c: Column | str) -> Column:
 
     A terminator at the very end adds no line, so ``"a\\n"`` is one line, an
     empty text has no lines and ``"\\n"`` is one empty line.  Null gives null.
+    The final terminator is cut first, so the text is split only once.
     """
     text = _col(c)
-    parts = F.split(text, LINE_BREAK, -1)
-    ends_with_break = (text == F.lit("")) | text.endswith("\n") | text.endswith("\r")
-    return F.when(ends_with_break, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    body = F.regexp_replace(text, FINAL_BREAK, "")
+    return F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(
+        F.split(body, LINE_BREAK, -1))
 
 
 def split_words(c: Column | str) -> Column:
