@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_utf8
-from logweave.operators.ordered import previous_in_order
+from logweave.operators.ordered import broadcast_if_small, previous_in_order
 from logweave.operators.records import record_columns
 
 GROUP_PARTITION = ["group_id", "topic", "partition"]
@@ -59,10 +59,10 @@ def group_start_offsets(records: DataFrame, commits: DataFrame, group: str) -> D
 def after_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's start offset.
 
-    ``starts`` has one row per topic partition, so it stays small next to the
-    records; AQE broadcasts it when it is.
+    ``starts`` has one row per topic partition; once a count shows it is
+    small it is broadcast, so the records are never shuffled by partition.
     """
-    return (records.join(starts, ["topic", "partition"], "inner")
+    return (records.join(broadcast_if_small(starts), ["topic", "partition"], "inner")
             .filter(F.col("offset") >= F.col("start_offset")).drop("start_offset"))
 
 
@@ -82,6 +82,7 @@ def consumer_lag(commits: DataFrame, records: DataFrame, block: int = 1 << 16) -
     per_block = offsets.groupBy("topic", "partition", "block").agg(F.count(F.lit(1)).alias("n"))
     ends = (offsets.groupBy("topic", "partition")
             .agg((F.max("offset") + 1).alias("end_offset")))
+    pos = broadcast_if_small(pos)
     later = (pos.alias("p").join(per_block.alias("b"), ["topic", "partition"], "inner")
              .filter(F.col("b.block") > F.col("p.block"))
              .groupBy(*GROUP_PARTITION).agg(F.sum("n").alias("n_later")))

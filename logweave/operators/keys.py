@@ -114,8 +114,8 @@ def compacted_snapshot(raw: DataFrame, compact_topics: DataFrame) -> DataFrame:
     partial aggregate, so a hot key is reduced in every task before the
     shuffle.
     """
-    keyed = (record_columns(raw.join(compact_topics.select("topic").distinct(), "topic",
-                                     "left_semi"), "key", "value")
+    topics = F.broadcast(compact_topics.select("topic").distinct())
+    keyed = (record_columns(raw.join(topics, "topic", "left_semi"), "key", "value")
              .filter(F.col("key").isNotNull())
              .select("topic", "partition", "key", "offset", "value"))
     latest = (keyed.groupBy("topic", "partition", "key")

@@ -77,12 +77,15 @@ def log_end_offsets(records: DataFrame) -> DataFrame:
 def partition_ordinal(records: DataFrame) -> DataFrame:
     """Number records 1..n in offset order within each batch's partition.
 
-    Copies are removed first.  The window's groups are one partition of one
-    batch, which a batch's size bounds.
+    Copies are removed first.  Numbering runs on slices of 2^20 offsets with
+    the counts of earlier slices added, so a hot partition is not numbered
+    in one task.
     """
+    from logweave.operators.ordered import ordinal_in_order
+
     distinct = records.select(*BATCH_PARTITION, "offset").distinct()
-    w = Window.partitionBy(*BATCH_PARTITION).orderBy("offset")
-    return distinct.withColumn("ordinal", F.row_number().over(w).cast("bigint"))
+    return ordinal_in_order(distinct, BATCH_PARTITION, "offset",
+                            F.floor(F.col("offset") / F.lit(1 << 20)))
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:

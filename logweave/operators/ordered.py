@@ -39,3 +39,33 @@ def previous_in_order(df: DataFrame, group: list[str], order: list[str], values:
     firsts = firsts.drop("_before")
     rest = s.filter(F.col("_rn") > 1)
     return rest.unionByName(firsts).drop("_slice", "_rn")
+
+
+def ordinal_in_order(df: DataFrame, group: list[str], order: str, slice_of: Column,
+                     name: str = "ordinal") -> DataFrame:
+    """Number rows 1..n per group in ascending ``order``, spread over slices.
+
+    Each (group, slice) is numbered locally; a slice then adds the number of
+    rows of the group's earlier slices, taken from one count per slice.
+    ``slice_of`` must not decrease along ``order``.
+    """
+    s = df.withColumn("_slice", slice_of)
+    local = F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(order))
+    s = s.withColumn("_local", local)
+    sizes = s.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*group).orderBy("_slice")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (s.join(sizes.select(*group, "_slice", "_before"), [*group, "_slice"], "inner")
+            .withColumn(name, (F.col("_local") + F.col("_before")).cast("bigint"))
+            .drop("_slice", "_local", "_before"))
+
+
+def broadcast_if_small(df: DataFrame, limit: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``limit`` rows.
+
+    For tables whose size follows configuration (one row per topic
+    partition or per consumer group), not the data; above the limit the
+    join falls back to a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= limit else df

@@ -108,10 +108,10 @@ def malformed_values(records: DataFrame) -> DataFrame:
 def split_known_topics(records: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows into (known, unknown) by exact topic name in the catalog.
 
-    The catalog holds one row per topic.  Both halves are semi/anti joins,
-    which AQE turns into broadcast joins once it sees the catalog is small.
+    The catalog holds one row per topic (a fixed, small table), so it is
+    broadcast to both the semi and the anti join.
     """
-    names = catalog.select("topic").distinct()
+    names = F.broadcast(catalog.select("topic").distinct())
     known = records.join(names, "topic", "left_semi")
     unknown = records.join(names, "topic", "left_anti")
     return known, unknown

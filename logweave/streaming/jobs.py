@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.layouts import RANGE_RULE, pair_line, range_line, record_text, show_null
 from logweave.functions.text import decode_utf8
-from logweave.operators.offsets import BATCH_PARTITION, offset_ranges, positions, with_ranges
+from logweave.operators.offsets import BATCH_PARTITION
 from logweave.sinks.tables import overwrite_batches
 from logweave.sinks.text import escape_line, read_written_lines
 from logweave.streaming.consume import drain, run_until_drained
@@ -24,9 +24,6 @@ from logweave.streaming.versioned import read_previous, version_path, write_vers
 
 RECEIVED_COLUMNS = ["batch_id", "topic", "partition", "offset", "key", "value"]
 
-# Per-batch offset ranges above this many rows are joined without a broadcast.
-BROADCAST_RANGES_LIMIT = 200_000
-
 
 def decoded(df: DataFrame) -> DataFrame:
     """Key and value bytes decoded to text (U+FFFD for malformed bytes)."""
@@ -58,58 +55,53 @@ def print_values(stream: DataFrame, sink: str, checkpoint: str,
         F.col("line").alias("value"))
 
 
-def _batch_ranges(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The batch's ranges (persisted) and the side to join: broadcast only when
-    their counted size is under the limit."""
-    ranges = offset_ranges(batch.select(*BATCH_PARTITION, "offset")).persist()
-    n = ranges.count()
-    return ranges, (F.broadcast(ranges) if n <= BROADCAST_RANGES_LIMIT else ranges)
+def _epoch_path(folder: str, epoch: int) -> str:
+    """Folder of one micro-batch's output; a retry of the batch replaces it."""
+    return f"{folder.rstrip('/')}/epoch={epoch}"
 
 
 def tag_with_ranges(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Tag each received record with its own partition's range in its batch.
 
-    Per micro-batch: copies are dropped, the ranges are computed and (when
-    small, as they are per batch) broadcast to the records; the range lines
-    and the four-line record texts go to ``out/report`` and the tagged
-    records to ``out/records``, both replaced per micro-batch; the ranges'
-    positions are written to ``out/positions``.  Spark commits the batch's
-    offsets after the handler returns, so output always precedes commit.
+    Per micro-batch: copies are dropped and every record gets the smallest
+    and largest offset + 1 of its (batch_id, topic, partition) from a window
+    over that group, which a batch's size bounds (no join, no second pass).
+    The tagged records go to ``out/records`` and the report, a range line
+    under a rule of dashes per range and the four-line text per record, to
+    ``out/report``; each batch writes its own folder, so a retry replaces
+    it.  Spark commits the batch's offsets after the handler returns, so
+    output always precedes the commit; ``committed_positions`` reads them back.
     """
     spark = stream.sparkSession
+    w = Window.partitionBy(*BATCH_PARTITION)
 
     def handler(batch: DataFrame, epoch: int) -> None:
-        rows = (batch.select(*RECEIVED_COLUMNS)
-                .dropDuplicates([*BATCH_PARTITION, "offset"]).persist())
-        ranges, join_side = _batch_ranges(rows)
+        tagged = (decoded(batch.select(*RECEIVED_COLUMNS)
+                          .dropDuplicates([*BATCH_PARTITION, "offset"]))
+                  .withColumn("from_offset", F.min("offset").over(w))
+                  .withColumn("until_offset", F.max("offset").over(w) + 1)
+                  .persist())
         try:
-            tagged = (decoded(with_ranges(rows, join_side))
-                      .withColumn("epoch", F.lit(epoch).cast("bigint")))
-            overwrite_batches(tagged, f"{out}/records", "epoch")
-            report = (ranges.select(F.lit(RANGE_RULE).alias("rule"),
-                                    range_line("topic", "partition", "from_offset",
-                                               "until_offset").alias("line"))
-                      .select(F.concat_ws("\n", "rule", "line").alias("text"))
-                      .unionByName(tagged.select(record_text(
-                          show_null("key"), show_null("value"), "partition", "offset")
-                          .alias("text"))))
-            (report.select(escape_line("text").alias("value"),
-                           F.lit(epoch).cast("bigint").alias("epoch"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("epoch").text(f"{out}/report"))
-            write_version(positions(ranges), f"{out}/positions", epoch)
+            tagged.write.mode("overwrite").parquet(_epoch_path(f"{out}/records", epoch))
+            ranges = (tagged.select(*BATCH_PARTITION, "from_offset", "until_offset").distinct()
+                      .select(F.concat_ws("\n", F.lit(RANGE_RULE),
+                                          range_line("topic", "partition", "from_offset",
+                                                     "until_offset")).alias("text")))
+            records = tagged.select(record_text(show_null("key"), show_null("value"),
+                                                "partition", "offset").alias("text"))
+            (ranges.unionByName(records).select(escape_line("text").alias("value"))
+             .write.mode("overwrite").text(_epoch_path(f"{out}/report", epoch)))
         finally:
-            ranges.unpersist()
-            rows.unpersist()
+            tagged.unpersist()
 
     drain(stream, handler, checkpoint)
     return spark.read.parquet(f"{out}/records").drop("epoch")
 
 
 def committed_positions(spark, out: str) -> DataFrame:
-    """Positions committed by ``tag_with_ranges``: the largest ``until`` per partition."""
-    return (spark.read.parquet(f"{out}/positions")
-            .groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")))
+    """Positions after ``tag_with_ranges``: the largest ``until_offset`` per partition."""
+    return (spark.read.parquet(f"{out}/records")
+            .groupBy("topic", "partition").agg(F.max("until_offset").alias("next_offset")))
 
 
 def record_batches(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -123,9 +115,8 @@ def record_batches(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     seen: list[int] = []
 
     def handler(batch: DataFrame, epoch: int) -> None:
-        rows = decoded(batch.select(*RECEIVED_COLUMNS)).withColumn(
-            "epoch", F.lit(epoch).cast("bigint"))
-        overwrite_batches(rows, out, "epoch")
+        decoded(batch.select(*RECEIVED_COLUMNS)).write.mode("overwrite").parquet(
+            _epoch_path(out, epoch))
         seen.append(epoch)
 
     drain(stream, handler, checkpoint)
@@ -148,9 +139,9 @@ def consume_from_positions(stream: DataFrame, starts: DataFrame, out: str,
     partition without a start begins at its earliest record.  Offsets rise
     with arrival, so a record below its partition's position was already
     consumed (a replay) and is skipped; copies inside a batch are dropped.
-    Each batch prints the records as four labelled lines to ``out/report``,
-    writes them to ``out/records`` and then writes the new positions
-    (``out/positions``), one small table per batch.
+    Each batch writes its records to ``out/records`` and prints them as four
+    labelled lines to ``out/report``, then writes the new positions to
+    ``out/positions`` (one row per topic partition, one version per batch).
     """
     spark = stream.sparkSession
     seed = starts.select("topic", "partition", F.col("start_offset").alias("next_offset"))
@@ -159,27 +150,26 @@ def consume_from_positions(stream: DataFrame, starts: DataFrame, out: str,
     def handler(batch: DataFrame, epoch: int) -> None:
         prev = read_previous(spark, f"{out}/positions", epoch, empty)
         pos = (seed.unionByName(prev).groupBy("topic", "partition")
-               .agg(F.max("next_offset").alias("position")))
+               .agg(F.max("next_offset").alias("position"))).persist()
         rows = (batch.select("topic", "partition", "offset", "key", "value")
                 .dropDuplicates(["topic", "partition", "offset"])
                 .join(F.broadcast(pos), ["topic", "partition"], "left")
                 .filter(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
                 .drop("position"))
-        rows = decoded(rows).withColumn("epoch", F.lit(epoch).cast("bigint")).persist()
+        rows = decoded(rows).persist()
         try:
-            overwrite_batches(rows, f"{out}/records", "epoch")
+            rows.write.mode("overwrite").parquet(_epoch_path(f"{out}/records", epoch))
             (rows.select(escape_line(record_text(show_null("key"), show_null("value"),
-                                                 "partition", "offset")).alias("value"),
-                         "epoch")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("epoch").text(f"{out}/report"))
+                                                 "partition", "offset")).alias("value"))
+             .write.mode("overwrite").text(_epoch_path(f"{out}/report", epoch)))
             moved = rows.groupBy("topic", "partition").agg(
                 (F.max("offset") + 1).alias("next_offset"))
             new = (pos.withColumnRenamed("position", "next_offset").unionByName(moved)
                    .groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")))
-            write_version(new, f"{out}/positions", epoch)
+            write_version(new.coalesce(1), f"{out}/positions", epoch)
         finally:
             rows.unpersist()
+            pos.unpersist()
 
     drain(stream, handler, checkpoint)
     if not _exists(spark, f"{out}/records"):

@@ -141,3 +141,15 @@ def test_positions_regressions_and_lag(spark):
     assert lag[("g", 0)] == (6, 10, 4, 3)
     assert lag[("g", 1)] == (2, None, None, 0)
     assert lag[("h", 0)] == (100, 10, -90, 0)
+
+
+def test_ordinal_across_slices(spark):
+    from logweave.operators.ordered import ordinal_in_order
+
+    offs = [3, 9, 1, 17, 16, 40, 8]
+    df = spark.createDataFrame([("t", o) for o in offs] + [("u", 5)], "g string, o long")
+    got = {(r.g, r.o): r.ordinal
+           for r in ordinal_in_order(df, ["g"], "o", F.floor(F.col("o") / 8)).collect()}
+    want = {("t", o): i + 1 for i, o in enumerate(sorted(offs))}
+    want[("u", 5)] = 1
+    assert got == want
