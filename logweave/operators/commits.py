@@ -110,3 +110,20 @@ def resume_from_commits(records: DataFrame, commits: DataFrame, group: str) -> D
     return after_positions(recs, starts).select(
         "topic", "partition", "offset", decode_utf8("key").alias("key"),
         decode_utf8("value").alias("value"))
+
+
+def starting_offsets_json(commits: DataFrame) -> DataFrame:
+    """Per group and topic, the ``startingOffsets`` JSON that resumes a new checkpoint.
+
+    Structured Streaming does not read consumer-group offsets from the
+    broker; a new checkpoint starts where this JSON says, e.g.
+    ``{"order_record":{"0":1200,"3":88}}``.  One map entry per partition of
+    the topic, so each group's list is bounded by the topic's partitions.
+    """
+    pos = latest_positions(commits)
+    per_topic = (pos.groupBy("group_id", "topic")
+                 .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(
+                     F.col("partition").cast("string"), F.col("next_offset"))))).alias("p")))
+    return per_topic.select("group_id", "topic",
+                            F.to_json(F.create_map(F.col("topic"), F.col("p")))
+                            .alias("starting_offsets"))

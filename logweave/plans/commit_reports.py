@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators.commits import (
     commit_regressions, consumer_lag, latest_positions, resume_from_commits,
+    starting_offsets_json,
 )
 from logweave.sources.tables import read_table
 from logweave.sources.topics import read_topics
@@ -66,3 +67,8 @@ FROM latest l LEFT JOIN ends e USING (topic, "partition")
 def shared_group_resume(spark: SparkSession, folder: str, group: str = "grp-shared") -> DataFrame:
     """What a new consumer of ``group`` reads when it starts from the commit log."""
     return resume_from_commits(read_topics(spark, folder), _commits(spark, folder), group)
+
+
+def group_starting_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """The startingOffsets JSON per group and topic, from the commit log."""
+    return starting_offsets_json(_commits(spark, folder))

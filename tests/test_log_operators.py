@@ -153,3 +153,22 @@ def test_ordinal_across_slices(spark):
     want = {("t", o): i + 1 for i, o in enumerate(sorted(offs))}
     want[("u", 5)] = 1
     assert got == want
+
+
+def test_starting_offsets_json(spark, odd):
+    import json
+
+    from logweave.plans.commit_reports import group_starting_offsets
+    from tests import brute
+
+    latest = {}
+    for c in brute.table(odd, "consumer_commits"):
+        k = (c["group_id"], c["topic"], c["partition"])
+        v = (c["committed_at"], c["next_offset"])
+        latest[k] = max(latest.get(k, v), v)
+    want = {}
+    for (g, t, p), (_, n) in latest.items():
+        want.setdefault((g, t), {}).setdefault(t, {})[str(p)] = n
+    got = {(r.group_id, r.topic): json.loads(r.starting_offsets)
+           for r in group_starting_offsets(spark, odd).collect()}
+    assert got == want
