@@ -116,13 +116,23 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 
 def batch_throughput(raw: DataFrame) -> DataFrame:
-    """Rows, distinct records, value bytes and partitions per batch and topic."""
-    return (raw.groupBy("batch_id", "topic")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.countDistinct("partition", "offset").alias("n_records"),
-                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint")
-                 .alias("value_bytes"),
-                 F.countDistinct("partition").alias("n_partitions")))
+    """Rows, distinct records, value bytes and partitions per batch and topic.
+
+    Three stacked partial aggregations (per record, per partition, per
+    topic) replace distinct counts, so no row is expanded and every
+    shuffle carries one row per group and task.
+    """
+    per_record = (raw.groupBy("batch_id", "topic", "partition", "offset")
+                  .agg(F.count(F.lit(1)).alias("rows"),
+                       F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).alias("bytes")))
+    per_partition = (per_record.groupBy("batch_id", "topic", "partition")
+                     .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("records"),
+                          F.sum("bytes").alias("bytes")))
+    return (per_partition.groupBy("batch_id", "topic")
+            .agg(F.sum("rows").cast("bigint").alias("n_rows"),
+                 F.sum("records").cast("bigint").alias("n_records"),
+                 F.sum("bytes").cast("bigint").alias("value_bytes"),
+                 F.count(F.lit(1)).alias("n_partitions")))
 
 
 def partition_skew(records: DataFrame) -> DataFrame:
