@@ -77,22 +77,24 @@ def tag_with_ranges(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
     def handler(batch: DataFrame, epoch: int) -> None:
         rows = batch.select(*RECEIVED_COLUMNS).dropDuplicates([*BATCH_PARTITION, "offset"])
-        (rows.select(*BATCH_PARTITION, "offset", decode_utf8("key").alias("key"),
-                     decode_utf8("value").alias("value"),
-                     F.min("offset").over(w).alias("from_offset"),
-                     (F.max("offset").over(w) + 1).alias("until_offset"))
-         .write.mode("overwrite").parquet(_epoch_path(f"{out}/records", epoch)))
-        # The report is rendered from the batch's written records, so the
-        # dedup and window are not computed twice.
-        tagged = spark.read.parquet(_epoch_path(f"{out}/records", epoch))
-        ranges = (tagged.select(*BATCH_PARTITION, "from_offset", "until_offset").distinct()
-                  .select(F.concat_ws("\n", F.lit(RANGE_RULE),
-                                      range_line("topic", "partition", "from_offset",
-                                                 "until_offset")).alias("text")))
-        records = tagged.select(record_text(show_null("key"), show_null("value"),
-                                            "partition", "offset").alias("text"))
-        (ranges.unionByName(records).select(escape_line("text").alias("value"))
-         .write.mode("overwrite").text(_epoch_path(f"{out}/report", epoch)))
+        tagged = rows.select(*BATCH_PARTITION, "offset", decode_utf8("key").alias("key"),
+                             decode_utf8("value").alias("value"),
+                             F.min("offset").over(w).alias("from_offset"),
+                             (F.max("offset").over(w) + 1).alias("until_offset")).persist()
+        try:
+            tagged.write.mode("overwrite").parquet(_epoch_path(f"{out}/records", epoch))
+            # The record holding a range's first offset also carries the
+            # range line, so the report needs no second grouping.
+            range_block = F.when(
+                F.col("offset") == F.col("from_offset"),
+                F.concat_ws("\n", F.lit(RANGE_RULE),
+                            range_line("topic", "partition", "from_offset", "until_offset")))
+            text = record_text(show_null("key"), show_null("value"), "partition", "offset")
+            (tagged.select(F.explode(F.array_compact(F.array(range_block, text))).alias("t"))
+             .select(escape_line("t").alias("value"))
+             .write.mode("overwrite").text(_epoch_path(f"{out}/report", epoch)))
+        finally:
+            tagged.unpersist()
 
     drain(stream, handler, checkpoint)
     return spark.read.parquet(f"{out}/records").drop("epoch")
@@ -157,16 +159,20 @@ def consume_from_positions(stream: DataFrame, starts: DataFrame, out: str,
                 .filter(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
                 .select("topic", "partition", "offset", decode_utf8("key").alias("key"),
                         decode_utf8("value").alias("value")))
-        rows.write.mode("overwrite").parquet(_epoch_path(f"{out}/records", epoch))
-        written = spark.read.parquet(_epoch_path(f"{out}/records", epoch))
-        (written.select(escape_line(record_text(show_null("key"), show_null("value"),
-                                                "partition", "offset")).alias("value"))
-         .write.mode("overwrite").text(_epoch_path(f"{out}/report", epoch)))
-        moved = written.groupBy("topic", "partition").agg(
-            (F.max("offset") + 1).alias("next_offset"))
-        new = (pos.withColumnRenamed("position", "next_offset").unionByName(moved)
-               .groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")))
-        write_version(new.coalesce(1), f"{out}/positions", epoch)
+        rows = rows.persist()
+        try:
+            rows.write.mode("overwrite").parquet(_epoch_path(f"{out}/records", epoch))
+            (rows.select(escape_line(record_text(show_null("key"), show_null("value"),
+                                                 "partition", "offset")).alias("value"))
+             .write.mode("overwrite").text(_epoch_path(f"{out}/report", epoch)))
+            moved = rows.groupBy("topic", "partition").agg(
+                (F.max("offset") + 1).alias("next_offset"))
+            new = (pos.withColumnRenamed("position", "next_offset").unionByName(moved)
+                   .groupBy("topic", "partition")
+                   .agg(F.max("next_offset").alias("next_offset")))
+            write_version(new.coalesce(1), f"{out}/positions", epoch)
+        finally:
+            rows.unpersist()
 
     drain(stream, handler, checkpoint)
     if not _exists(spark, f"{out}/records"):
