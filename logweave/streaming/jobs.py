@@ -20,7 +20,9 @@ from logweave.operators.offsets import BATCH_PARTITION
 from logweave.sinks.tables import overwrite_batches
 from logweave.sinks.text import escape_line, read_written_lines
 from logweave.streaming.consume import drain, run_until_drained
-from logweave.streaming.versioned import read_previous, version_path, write_version
+from logweave.streaming.versioned import (
+    read_small_previous, version_path, write_small_version,
+)
 
 RECEIVED_COLUMNS = ["batch_id", "topic", "partition", "offset", "key", "value"]
 
@@ -142,35 +144,40 @@ def consume_from_positions(stream: DataFrame, starts: DataFrame, out: str,
     with arrival, so a record below its partition's position was already
     consumed (a replay) and is skipped; copies inside a batch are dropped.
     Each batch writes its records to ``out/records`` and prints them as four
-    labelled lines to ``out/report``, then writes the new positions to
-    ``out/positions`` (one row per topic partition, one version per batch).
+    labelled lines to ``out/report``; then the new positions, one entry per
+    topic partition, are written by the driver as that batch's version in
+    ``out/positions`` (as Spark keeps its own offsets), and Spark commits.
+    Positions reach the executors as a literal map, so no join is planned.
     """
     spark = stream.sparkSession
-    seed = starts.select("topic", "partition", F.col("start_offset").alias("next_offset"))
-    empty = spark.createDataFrame([], seed.schema)
+    seed = {f"{r.topic}\u0000{r.partition}": r.start_offset
+            for r in starts.select("topic", "partition", "start_offset").collect()}
+    pos_dir = f"{out}/positions"
 
     def handler(batch: DataFrame, epoch: int) -> None:
-        prev = read_previous(spark, f"{out}/positions", epoch, empty)
-        pos = (seed.unionByName(prev).groupBy("topic", "partition")
-               .agg(F.max("next_offset").alias("position")))
+        pos = dict(seed)
+        for k, v in read_small_previous(spark, pos_dir, epoch, {}).items():
+            pos[k] = max(v, pos.get(k, v))
+        part = F.concat_ws("\u0000", F.col("topic"), F.col("partition").cast("string"))
+        position = (F.try_element_at(F.create_map(*[x for k, v in pos.items()
+                                                      for x in (F.lit(k), F.lit(v))]), part)
+                    if pos else F.lit(None).cast("bigint"))
         rows = (batch.select("topic", "partition", "offset", "key", "value")
                 .dropDuplicates(["topic", "partition", "offset"])
-                .join(F.broadcast(pos), ["topic", "partition"], "left")
-                .filter(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
+                .filter(position.isNull() | (F.col("offset") >= position))
                 .select("topic", "partition", "offset", decode_utf8("key").alias("key"),
-                        decode_utf8("value").alias("value")))
-        rows = rows.persist()
+                        decode_utf8("value").alias("value"))
+                .persist())
         try:
             rows.write.mode("overwrite").parquet(_epoch_path(f"{out}/records", epoch))
             (rows.select(escape_line(record_text(show_null("key"), show_null("value"),
                                                  "partition", "offset")).alias("value"))
              .write.mode("overwrite").text(_epoch_path(f"{out}/report", epoch)))
-            moved = rows.groupBy("topic", "partition").agg(
-                (F.max("offset") + 1).alias("next_offset"))
-            new = (pos.withColumnRenamed("position", "next_offset").unionByName(moved)
-                   .groupBy("topic", "partition")
-                   .agg(F.max("next_offset").alias("next_offset")))
-            write_version(new.coalesce(1), f"{out}/positions", epoch)
+            for r in (rows.groupBy("topic", "partition")
+                      .agg((F.max("offset") + 1).alias("n")).collect()):
+                k = f"{r.topic}\u0000{r.partition}"
+                pos[k] = max(r.n, pos.get(k, r.n))
+            write_small_version(spark, pos_dir, epoch, pos)
         finally:
             rows.unpersist()
 
