@@ -1,7 +1,7 @@
 """Report line layouts.
 
-Each layout renders a null value as the text ``null``, as string
-concatenation in the original printers does; ``format_string`` with ``%s``
+Each layout renders a null value as the text ``null``, as Java string
+concatenation does; ``format_string`` with ``%s``
 behaves that way, while ``concat`` would return null.  Numbers are printed in
 plain decimal.
 """

@@ -97,7 +97,7 @@ def test_top_keys_ties_and_nulls(spark):
 OPS = "counter_key string, seq long, reset_to long"
 
 
-def test_counter_reference_scenario(spark):
+def test_counter_increment_reset_scenario(spark):
     ops = [("c", i, None) for i in range(20)]
     assert counter_values(spark.createDataFrame(ops, OPS)).first().counter == 20
     ops.append(("c", 20, 2))

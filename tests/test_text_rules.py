@@ -42,7 +42,7 @@ def test_split_lines_cases(spark):
         assert r.got == r.want, r.c
 
 
-# Made-up name/number lines in the shape of the original sample.
+# Made-up name/number lines for the test.
 SAMPLE = "ada 3\nbo 17\ncy 40\ndee 11\neli 6\nada 25\nfay 9"
 
 
