@@ -8,7 +8,6 @@ checkpoint folder for sinks, checkpoints and round trips.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,10 +44,6 @@ def build_session(app_name: str = "logweave", master: str | None = None,
     return builder.getOrCreate()
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -71,8 +66,5 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused folder path under the shared root, unique per call."""
-    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(_strip_scheme(path).replace("//", "/"), exist_ok=True)
-    return path
+    """A new path under the shared root, unique per call; what writes there makes the folder."""
+    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
