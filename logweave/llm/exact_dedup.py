@@ -43,6 +43,8 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                        .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
                        .where("group_size > 1")
                        .withColumn("next", F.monotonically_increasing_id()), "text-groups")
+        # Groups grow with the documents, so they are never broadcast, whatever their size.
+        shared = shared.hint("merge")
         alone = F.col("next").isNull()
         done = alone | F.col("ended")
         step = saved(split.join(shared, keys, "left").select(
