@@ -109,8 +109,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int = 1, folder:
                  sample_bytes: int = 8_000, dictionary_bytes: int = 64 << 10) -> TokenStore:
     """Encode every whole text, append ``end_id`` and write the ids in ascending ``doc_id`` order.
 
-    The dictionary is trained on at most ``sample_docs`` documents of up to
-    ``sample_bytes`` bytes, picked by a hash of their id.  A null text counts
+    The dictionary is trained on about ``sample_docs`` documents of up to
+    ``sample_bytes`` bytes, picked by a hash of their id, and never on more than
+    twice as many.  A null text counts
     as empty.  Rows with equal ids are ordered by a hash of their text, null
     ids come first, and repeated rows are written as often as they occur.
     Other columns are ignored.
@@ -120,9 +121,10 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int = 1, folder:
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = spark.sparkContext.broadcast(f.read())
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    sample = (rows.where(F.octet_length("text") <= sample_bytes)
-              .orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id", F.xxhash64("text"))
-              .limit(sample_docs))
+    short = rows.where(F.octet_length("text") <= sample_bytes)
+    every = short.select("doc_id").count() // sample_docs + 1
+    sample = (short.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(every)) == 0)
+              .limit(2 * sample_docs))
     samples = [r[0] for r in sample.select(_ids_column(sample, "text", tokenizer, end_id)).collect()]
     dictionary = train_dictionary([bytes(s) for s in samples], dictionary_bytes)
     shared = spark.sparkContext.broadcast(dictionary)
