@@ -13,13 +13,13 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.llm.shared import kept_by_worker
 from logweave.llm.suffix_automaton import SuffixAutomaton
 from logweave.llm.words import letter_words
 
@@ -31,12 +31,12 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 class WordCosts(dict):
     """Numbers words; ``counts`` has each word's letters and its phrases in every language."""
 
-    def __init__(self, learned: dict[str, list[str]]):
-        self.names = sorted(learned)
+    def __init__(self, learned: tuple[tuple[str, tuple[str, ...]], ...]):
+        self.names = [name for name, _ in learned]
         self.roots, bits = [], []
-        for name in self.names:
+        for _, known in learned:
             automaton = SuffixAutomaton()
-            text = f" {' '.join(learned[name])} ".encode()
+            text = f" {' '.join(known)} ".encode()
             automaton.add(text)
             self.roots.append(_nested(automaton))
             bits.append(math.log2(len(text)))
@@ -85,11 +85,6 @@ def phrases(root: dict, data: bytes) -> int:
     return count - (state is root)
 
 
-@lru_cache(maxsize=1)
-def _word_costs(learned: tuple) -> WordCosts:
-    return WordCosts({name: list(words) for name, words in learned})
-
-
 def learn_languages(labelled: DataFrame, docs_per_language: int = 64, max_bytes: int = 20_000,
                     doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> tuple:
     """Distinct words of up to ``docs_per_language`` whole documents of each language.
@@ -122,7 +117,7 @@ def predict_languages(docs: DataFrame, learned: tuple, text: str = "text") -> Da
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        costs = _word_costs(shared.value)
+        costs = kept_by_worker(WordCosts, shared.value)
         rows = []
         for value in texts.to_pylist():
             letters, cost = costs.of(value or b"")

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
+from typing import Any
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -47,3 +49,19 @@ def open_output(uri: str):
 def open_input(uri: str):
     system, path = locate(uri)
     return system.open_input_file(path)
+
+
+_kept: dict[tuple, Any] = {}
+
+
+def kept_by_worker(make: Callable[..., Any], *args: Any) -> Any:
+    """``make(*args)``, kept by a Python worker until it asks for another object.
+
+    Workers serve one operator after another, so only one large table of words
+    at a time may stay in their memory.
+    """
+    key = (make, *args)
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make(*args)
+    return _kept[key]

@@ -20,7 +20,6 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from logweave.llm.shared import new_file, open_input, open_output, saved
+from logweave.llm.shared import kept_by_worker, new_file, open_input, open_output, saved
 from logweave.session import scratch_folder
 
 MAGIC = b"TOKSHRD1"
@@ -39,7 +38,7 @@ HEAD = len(MAGIC) + 32
 # Bytes read at once from a shard.
 READ_BYTES = 8 << 20
 # Words whose ids a worker remembers at once.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordIds(dict):
@@ -72,11 +71,6 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, pieces))
 
 
-@lru_cache(maxsize=1)
-def _word_ids(tokenizer: str) -> WordIds:
-    return WordIds(tokenizer)
-
-
 @dataclass(frozen=True)
 class TokenStore:
     """Shards written by ``write_tokens``: one row per file in ``shards``, and the dictionary."""
@@ -90,7 +84,7 @@ def _ids_column(docs: DataFrame, text: str, tokenizer, end_id: int):
 
     @F.arrow_udf(T.BinaryType())
     def ids(texts: pa.Array) -> pa.Array:
-        known = _word_ids(tokenizer.value)
+        known = kept_by_worker(WordIds, tokenizer.value)
         return pa.array([known.of(t or b"") + end for t in texts.to_pylist()], pa.binary())
 
     return ids(F.col(text).cast("binary"))
@@ -131,7 +125,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int = 1, folder:
     end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _word_ids(tokenizer.value)
+        known = kept_by_worker(WordIds, tokenizer.value)
         pack = zstandard.ZstdCompressor(
             level=3, dict_data=zstandard.ZstdCompressionDict(shared.value)).compress
         path, out, at = "", None, HEAD
