@@ -22,7 +22,8 @@ from logweave.llm.words import alnum_text, alnum_words
 
 # Words of items that one automaton holds.  Larger benchmarks are matched in several blocks.
 BLOCK_WORDS = 500_000
-FOUND = "n_words bigint, spans array<struct<start: int, stop: int>>, items array<string>"
+FOUND = ("n_words bigint, spans array<struct<start: int, stop: int>>, items array<string>, "
+         "rest string")
 
 
 class ItemMatcher:
@@ -104,35 +105,43 @@ def _blocks(items: DataFrame, item_id: str, text: str, block_words: int) -> Iter
     yield block
 
 
-def _scan(matcher):
-    """Matches of a text with one automaton, added to those found earlier."""
+def _scan(matcher, min_span: int):
+    """Matches of a text with one automaton, added to those found earlier.
+
+    The text is cut here as well, since a second Python function in the same
+    task would take a second worker with its memory.
+    """
     @F.arrow_udf(f"struct<{FOUND}>")
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         rows = []
-        for value, old in zip(texts.to_pylist(), earlier.to_pylist(), strict=True):
+        for value, old in zip(texts, earlier, strict=True):
+            value, old = value.as_py(), old.as_py()
             words = alnum_words(value or b"")
             spans, found = matcher.value.find(words)
             if old:
                 spans = _union([*spans, *((s["start"], s["stop"]) for s in old["spans"])])
                 found |= set(old["items"])
+            long = [(a, b) for a, b in spans if b - a >= min_span]
             rows.append({"n_words": len(words), "items": sorted(found),
+                         "rest": cut_spans(value, long) if long else None,
                          "spans": [{"start": a, "stop": b} for a, b in spans]})
         return pa.array(rows, pa.struct([
             ("n_words", pa.int64()),
             ("spans", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
-            ("items", pa.list_(pa.string()))]))
+            ("items", pa.list_(pa.string())), ("rest", pa.string())]))
 
     return scan
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text",
-                      item_id: str = "item_id", item_text: str = "text",
+                      item_id: str = "item_id", item_text: str = "text", min_span: int = 10,
                       block_words: int = BLOCK_WORDS) -> DataFrame:
     """``row`` (all columns of ``docs``) and ``found`` for every row of ``docs``.
 
     ``found`` has ``n_words``, ``spans`` (word positions, from 0, of the
-    stretches inside windows of items, ``stop`` not included) and ``items`` (ids
-    as text, each once).  A window is ``window`` consecutive words of an item; an
+    stretches inside windows of items, ``stop`` not included), ``items`` (ids
+    as text, each once) and ``rest``, the text without stretches of at least
+    ``min_span`` words, which is null if it has none.  A window is ``window`` consecutive words of an item; an
     item of fewer words, but not none, is one window.  Null texts have no words;
     a null item id counts as the empty one; items may repeat.
     """
@@ -142,7 +151,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, text:
     for i, block in enumerate(_blocks(items, item_id, item_text, block_words)):
         if i:  # one automaton at a time in the workers' memory
             frame = saved(frame, "benchmark-matches")
-        frame = frame.select("row", _scan(context.broadcast(ItemMatcher(block, window)))(
+        frame = frame.select("row", _scan(context.broadcast(ItemMatcher(block, window)), min_span)(
             F.col("row")[text].cast("binary"), "found").alias("found"))
     return frame
 
@@ -157,9 +166,8 @@ def _union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def cut_spans(text: str, spans: list[tuple[int, int]]) -> str:
-    """``text`` without the given stretches of words; what stands around them stays."""
-    data = text.encode()
+def cut_spans(data: bytes, spans: list[tuple[int, int]]) -> str:
+    """The text without the given stretches of words; what stands around them stays."""
     places = [m.span() for m in re.finditer(rb"[^ ]+", alnum_text(data))]
     kept, at = [], 0
     for start, stop in spans:
@@ -177,16 +185,8 @@ def remove_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 1
     in items is dropped; from others, stretches of at least ``min_span`` words
     are cut out.  Documents without such passages stay as they are.
     """
-    matches = benchmark_matches(docs, items, window, text, item_id, item_text)
+    matches = benchmark_matches(docs, items, window, text, item_id, item_text, min_span)
     size = F.aggregate("found.spans", F.lit(0), lambda n, s: n + s["stop"] - s["start"])
-    long = F.filter("found.spans", lambda s: s["stop"] - s["start"] >= min_span)
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([cut_spans(t, [(s["start"], s["stop"]) for s in found]) if found else t
-                         for t, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True)],
-                        pa.string())
-
-    kept = matches.where(size <= F.lit(max_coverage) * F.col("found.n_words"))
-    return kept.select(F.col("row").withField(f"`{text}`", cut(F.col("row")[text], long)).alias("row")
-                       ).select("row.*")
+    clean = F.coalesce("found.rest", F.col("row")[text])
+    return (matches.where(size <= F.lit(max_coverage) * F.col("found.n_words"))
+            .select(F.col("row").withField(f"`{text}`", clean).alias("row")).select("row.*"))

@@ -119,8 +119,8 @@ def predict_languages(docs: DataFrame, learned: tuple, text: str = "text") -> Da
     def predict(texts: pa.Array) -> pa.Array:
         costs = kept_by_worker(WordCosts, shared.value)
         rows = []
-        for value in texts.to_pylist():
-            letters, cost = costs.of(value or b"")
+        for value in texts:
+            letters, cost = costs.of(value.as_py() or b"")
             if not letters or not len(cost):
                 rows.append({"lang": UNKNOWN, "score": 0.0})
                 continue
