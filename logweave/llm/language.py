@@ -24,7 +24,7 @@ from logweave.llm.suffix_automaton import SuffixAutomaton
 from logweave.llm.words import letter_words
 
 UNKNOWN = "und"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -65,10 +65,11 @@ class WordCosts(dict):
 
 
 def _nested(automaton: SuffixAutomaton) -> dict:
-    """The automaton's first state, with states as dictionaries that lead to each other."""
-    states: list[dict] = [{} for _ in automaton.step]
-    for state, step in zip(states, automaton.step, strict=True):
-        state.update((symbol, states[after]) for symbol, after in step.items())
+    """The automaton's first state, with its states leading to each other instead of to numbers."""
+    states = automaton.step
+    for step in states:
+        for symbol, after in step.items():
+            step[symbol] = states[after]
     return states[0]
 
 
@@ -85,7 +86,7 @@ def phrases(root: dict, data: bytes) -> int:
     return count - (state is root)
 
 
-def learn_languages(labelled: DataFrame, docs_per_language: int = 64, max_bytes: int = 20_000,
+def learn_languages(labelled: DataFrame, docs_per_language: int = 32, max_bytes: int = 20_000,
                     doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> tuple:
     """Distinct words of up to ``docs_per_language`` whole documents of each language.
 

@@ -38,7 +38,7 @@ HEAD = len(MAGIC) + 32
 # Bytes read at once from a shard.
 READ_BYTES = 8 << 20
 # Words whose ids a worker remembers at once.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 
 
 class WordIds(dict):
@@ -55,12 +55,9 @@ class WordIds(dict):
     def __missing__(self, piece: bytes) -> bytes:
         # A single mark after a letter or digit is a token run of its own.
         if len(piece) > 1 and piece[-1:] in b".," and piece[-2:-1].isalnum():
-            ids = self[piece[:-1]] + self[piece[-1:]]
-        else:
-            encoded = self.tokenizer.encode(piece.decode("utf-8", "replace"),
-                                            add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
-        self[piece] = ids
+            return self[piece[:-1]] + self[piece[-1:]]
+        encoded = self.tokenizer.encode(piece.decode("utf-8", "replace"), add_special_tokens=False)
+        ids = self[piece] = np.array(encoded.ids, "<u4").tobytes()
         return ids
 
     def of(self, text: bytes) -> bytes:
