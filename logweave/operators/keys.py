@@ -33,12 +33,14 @@ def top_n_per_group(rows: DataFrame, group: list[str], order: list[Column], n: i
 
 
 def key_counts(raw: DataFrame, decoded: bool = True) -> DataFrame:
-    """Distinct records per (topic, key); null keys form their own group."""
-    records = record_columns(raw, "key").select("topic", "key")
-    counts = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n_records"))
-    if decoded:
-        counts = counts.withColumn("key", decode_utf8("key"))
-    return counts
+    """Distinct records per (topic, key); null keys form their own group.
+
+    Keys are decoded before they are grouped, since different malformed bytes
+    can decode to the same text.
+    """
+    key = decode_utf8("key") if decoded else F.col("key")
+    records = record_columns(raw, "key").select("topic", key.alias("key"))
+    return records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def top_keys(raw: DataFrame, n: int = 10) -> DataFrame:
@@ -48,9 +50,7 @@ def top_keys(raw: DataFrame, n: int = 10) -> DataFrame:
     Ranking is exact and done per (topic, key bucket) first, so a topic with
     very many keys is not sorted in one task.
     """
-    counts = (record_columns(raw, "key").filter(F.col("key").isNotNull())
-              .groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n_records"))
-              .withColumn("key", decode_utf8("key")))
+    counts = key_counts(raw).filter(F.col("key").isNotNull())
     ranked = top_n_per_group(counts, ["topic"],
                              [F.col("n_records").desc(), F.col("key").asc()], n,
                              spread=F.col("key"))

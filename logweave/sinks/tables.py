@@ -1,17 +1,18 @@
 """Idempotent table writes for streaming batches.
 
 A micro-batch that is retried after a crash is written again with the same
-rows.  Replacing exactly the ``batch_id`` partitions the batch holds, instead
-of appending, makes the retry leave no duplicates.  The target folder belongs
+rows.  Replacing exactly that micro-batch's partition, instead of appending,
+makes the retry leave no duplicates.  The target folder belongs
 to one streaming checkpoint: a new checkpoint restarts Spark's batch numbers.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def overwrite_batches(batch: DataFrame, path: str, partition_col: str = "batch_id") -> None:
+def overwrite_batches(batch: DataFrame, path: str, partition_col: str) -> None:
     """Write ``batch`` to ``path``, replacing only the partitions it contains."""
     (batch.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
@@ -19,13 +20,11 @@ def overwrite_batches(batch: DataFrame, path: str, partition_col: str = "batch_i
      .parquet(path))
 
 
-def write_once(batch: DataFrame, batch_id: int, path: str, partition_col: str = "batch_id") -> None:
-    """``foreachBatch`` handler body: write a batch so that a retry adds nothing.
+def write_once(batch: DataFrame, epoch: int, path: str) -> None:
+    """``foreachBatch`` handler body: write a micro-batch so that a retry adds nothing.
 
-    When the rows carry no batch column, Spark's own batch number is used.
+    Rows are kept by Spark's number of the micro-batch.  Their own batch column
+    would not do: a landed batch of several files can span micro-batches, and
+    the later one would replace the rows of the earlier one.
     """
-    from pyspark.sql import functions as F
-
-    if partition_col not in batch.columns:
-        batch = batch.withColumn(partition_col, F.lit(batch_id).cast("bigint"))
-    overwrite_batches(batch, path, partition_col)
+    overwrite_batches(batch.withColumn("epoch", F.lit(epoch).cast("bigint")), path, "epoch")

@@ -9,20 +9,19 @@ only after a batch's output is written.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.layouts import RANGE_RULE, pair_line, range_line, record_text, show_null
 from logweave.functions.text import decode_utf8
 from logweave.operators.offsets import BATCH_PARTITION
-from logweave.sinks.tables import overwrite_batches
+from logweave.session import scratch_folder
+from logweave.sinks.tables import write_once
 from logweave.sinks.text import escape_line, read_written_lines
-from logweave.streaming.consume import drain, run_until_drained
-from logweave.streaming.versioned import (
-    read_small_previous, version_path, write_small_version,
-)
+from logweave.streaming.consume import drain, path_exists, run_until_drained
 
 RECEIVED_COLUMNS = ["batch_id", "topic", "partition", "offset", "key", "value"]
 
@@ -62,50 +61,58 @@ def _epoch_path(folder: str, epoch: int) -> str:
     return f"{folder.rstrip('/')}/epoch={epoch}"
 
 
+def _new_run(out: str, name: str) -> str:
+    """A folder for what one run makes of all committed output."""
+    return f"{out.rstrip('/')}/{name}/run={uuid.uuid4().hex[:12]}"
+
+
 def tag_with_ranges(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Tag each received record with its own partition's range in its batch.
 
-    Per micro-batch: copies are dropped and every record gets the smallest
-    and largest offset + 1 of its (batch_id, topic, partition) from a window
-    over that group, which a batch's size bounds (no join, no second pass).
-    The tagged records go to ``out/records`` and the report, a range line
-    under a rule of dashes per range and the four-line text per record, to
-    ``out/report``; each batch writes its own folder, so a retry replaces
-    it.  Spark commits the batch's offsets after the handler returns, so
-    output always precedes the commit; ``committed_positions`` reads them back.
+    Micro-batches write their decoded rows to ``out/received`` as they come,
+    without a shuffle; Spark commits their offsets after that.  A landed batch
+    may span several micro-batches, so ranges are taken from the committed rows
+    when the stream is drained: copies are dropped, and every record gets the
+    smallest offset and the largest offset + 1 of its (batch_id, topic,
+    partition).  Each run writes the tagged records to a new folder in
+    ``out/records`` and the report, a range line under a rule of dashes per
+    range and the four-line text per record, to one in ``out/report``.
     """
     spark = stream.sparkSession
-    w = Window.partitionBy(*BATCH_PARTITION)
 
     def handler(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(*RECEIVED_COLUMNS).dropDuplicates([*BATCH_PARTITION, "offset"])
-        tagged = rows.select(*BATCH_PARTITION, "offset", decode_utf8("key").alias("key"),
-                             decode_utf8("value").alias("value"),
-                             F.min("offset").over(w).alias("from_offset"),
-                             (F.max("offset").over(w) + 1).alias("until_offset")).persist()
-        try:
-            tagged.write.mode("overwrite").parquet(_epoch_path(f"{out}/records", epoch))
-            # The record holding a range's first offset also carries the
-            # range line, so the report needs no second grouping.
-            range_block = F.when(
-                F.col("offset") == F.col("from_offset"),
-                F.concat_ws("\n", F.lit(RANGE_RULE),
-                            range_line("topic", "partition", "from_offset", "until_offset")))
-            text = record_text(show_null("key"), show_null("value"), "partition", "offset")
-            (tagged.select(F.explode(F.array_compact(F.array(range_block, text))).alias("t"))
-             .select(escape_line("t").alias("value"))
-             .write.mode("overwrite").text(_epoch_path(f"{out}/report", epoch)))
-        finally:
-            tagged.unpersist()
+        write_once(decoded(batch.select(*RECEIVED_COLUMNS)), epoch, f"{out}/received")
 
     drain(stream, handler, checkpoint)
-    return spark.read.parquet(f"{out}/records").drop("epoch")
+    received = _read_received(spark, out, decoded_schema(stream))
+    ranges = received.groupBy(*BATCH_PARTITION).agg(
+        F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
+    path = _new_run(out, "records")
+    (received.dropDuplicates([*BATCH_PARTITION, "offset"]).join(ranges, BATCH_PARTITION)
+     .select(*BATCH_PARTITION, "offset", "key", "value", "from_offset", "until_offset")
+     .write.parquet(path))
+    tagged = spark.read.parquet(path)
+    # The record holding a range's first offset also carries the range line.
+    range_block = F.when(
+        F.col("offset") == F.col("from_offset"),
+        F.concat_ws("\n", F.lit(RANGE_RULE),
+                    range_line("topic", "partition", "from_offset", "until_offset")))
+    text = record_text(show_null("key"), show_null("value"), "partition", "offset")
+    (tagged.select(F.explode(F.array_compact(F.array(range_block, text))).alias("t"))
+     .select(escape_line("t").alias("value")).write.text(_new_run(out, "report")))
+    return tagged
+
+
+def _read_received(spark, out: str, schema) -> DataFrame:
+    path = f"{out}/received"
+    return (spark.read.schema(schema).parquet(path).select(*RECEIVED_COLUMNS)
+            if path_exists(spark, path) else spark.createDataFrame([], schema))
 
 
 def committed_positions(spark, out: str) -> DataFrame:
-    """Positions after ``tag_with_ranges``: the largest ``until_offset`` per partition."""
-    return (spark.read.parquet(f"{out}/records")
-            .groupBy("topic", "partition").agg(F.max("until_offset").alias("next_offset")))
+    """Positions after ``tag_with_ranges``: the largest received offset + 1 per partition."""
+    return (spark.read.parquet(f"{out}/received")
+            .groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")))
 
 
 def record_batches(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -137,74 +144,39 @@ def decoded_schema(stream: DataFrame):
 
 def consume_from_positions(stream: DataFrame, starts: DataFrame, out: str,
                            checkpoint: str) -> DataFrame:
-    """Consume records at or after each partition's position, once each, and commit.
-
-    ``starts`` (topic, partition, start_offset) seeds the positions; a
-    partition without a start begins at its earliest record.  Offsets rise
-    with arrival, so a record below its partition's position was already
-    consumed (a replay) and is skipped; copies inside a batch are dropped.
-    Each batch writes its records to ``out/records`` and prints them as four
-    labelled lines to ``out/report``; then the new positions, one entry per
-    topic partition, are written by the driver as that batch's version in
-    ``out/positions`` (as Spark keeps its own offsets), and Spark commits.
-    Positions reach the executors as a literal map, so no join is planned.
+    """Consume records at or after each partition's position, once each.
+
+    ``starts`` (topic, partition, start_offset) holds the positions; a partition
+    without one begins at its earliest record.  Micro-batches only filter and
+    decode, and the file sink's log leaves out what a retry writes again.  When
+    the stream is drained, copies are dropped in one pass over the committed
+    rows, which also writes them as four labelled lines each to a new folder in
+    ``out/report``.
     """
     spark = stream.sparkSession
-    seed = {f"{r.topic}\u0000{r.partition}": r.start_offset
-            for r in starts.select("topic", "partition", "start_offset").collect()}
-    pos_dir = f"{out}/positions"
-
-    def handler(batch: DataFrame, epoch: int) -> None:
-        pos = dict(seed)
-        for k, v in read_small_previous(spark, pos_dir, epoch, {}).items():
-            pos[k] = max(v, pos.get(k, v))
-        part = F.concat_ws("\u0000", F.col("topic"), F.col("partition").cast("string"))
-        position = (F.try_element_at(F.create_map(*[x for k, v in pos.items()
-                                                      for x in (F.lit(k), F.lit(v))]), part)
-                    if pos else F.lit(None).cast("bigint"))
-        rows = (batch.select("topic", "partition", "offset", "key", "value")
-                .dropDuplicates(["topic", "partition", "offset"])
-                .filter(position.isNull() | (F.col("offset") >= position))
-                .select("topic", "partition", "offset", decode_utf8("key").alias("key"),
-                        decode_utf8("value").alias("value"))
-                .persist())
-        try:
-            rows.write.mode("overwrite").parquet(_epoch_path(f"{out}/records", epoch))
-            (rows.select(escape_line(record_text(show_null("key"), show_null("value"),
-                                                 "partition", "offset")).alias("value"))
-             .write.mode("overwrite").text(_epoch_path(f"{out}/report", epoch)))
-            for r in (rows.groupBy("topic", "partition")
-                      .agg((F.max("offset") + 1).alias("n")).collect()):
-                k = f"{r.topic}\u0000{r.partition}"
-                pos[k] = max(r.n, pos.get(k, r.n))
-            write_small_version(spark, pos_dir, epoch, pos)
-        finally:
-            rows.unpersist()
-
-    drain(stream, handler, checkpoint)
-    if not _exists(spark, f"{out}/records"):
-        return spark.createDataFrame([], "topic string, partition int, offset bigint, "
-                                         "key string, value string")
-    return spark.read.parquet(f"{out}/records").drop("epoch")
-
-
-def _exists(spark, path: str) -> bool:
-    from logweave.streaming.consume import path_exists
-
-    return path_exists(spark, path)
+    at = scratch_folder(spark, "start-positions")  # so that no micro-batch works them out again
+    starts.select("topic", "partition", "start_offset").write.parquet(at)
+    rows = decoded(stream.select("topic", "partition", "offset", "key", "value")
+                   .join(spark.read.parquet(at), ["topic", "partition"], "left")
+                   .where("start_offset is null or offset >= start_offset").drop("start_offset"))
+    run_until_drained(rows.writeStream.format("parquet").option("path", f"{out}/records"), checkpoint)
+    records = (spark.read.schema(rows.schema).parquet(f"{out}/records")
+               .dropDuplicates(["topic", "partition", "offset"]))
+    (records.select(escape_line(record_text(show_null("key"), show_null("value"), "partition", "offset"))
+                    .alias("value")).write.text(_new_run(out, "report")))
+    return records
 
 
 def write_once_table(stream: DataFrame, table: str, checkpoint: str,
                      handler_wrapper: Callable | None = None) -> None:
-    """Write each micro-batch to ``table`` partitioned by ``batch_id``, replacing its partitions.
+    """Write every row of a stream to ``table`` once, by micro-batch.
 
-    A batch retried after a crash replaces what its first attempt wrote, so
-    the table never holds a retried batch twice.  A landed data batch must
-    not be split across micro-batches (archive files are landed one per
-    batch).  ``handler_wrapper`` may wrap the handler (for fault injection).
+    A micro-batch retried after a crash replaces what its first attempt wrote.
+    A landed batch may span any number of micro-batches.  ``handler_wrapper``
+    may wrap the handler (for fault injection).
     """
     def handler(batch: DataFrame, epoch: int) -> None:
-        overwrite_batches(decoded(batch.select(*RECEIVED_COLUMNS)), table, "batch_id")
+        write_once(decoded(batch.select(*RECEIVED_COLUMNS)), epoch, table)
 
     h = handler_wrapper(handler) if handler_wrapper else handler
     drain(stream, h, checkpoint)
@@ -217,5 +189,5 @@ def read_batch_table(spark, table: str, schema) -> DataFrame:
 
 __all__ = [
     "print_pairs", "print_values", "tag_with_ranges", "committed_positions", "record_batches",
-    "consume_from_positions", "write_once_table", "read_batch_table", "version_path",
+    "consume_from_positions", "write_once_table", "read_batch_table",
 ]

@@ -1,7 +1,7 @@
 """Small per-batch tables versioned by streaming batch number.
 
-A ``foreachBatch`` handler that keeps a small table across batches (offset
-positions, a sketch) writes version ``n`` from version ``n - 1`` and batch
+A ``foreachBatch`` handler that keeps a small table across batches (such as a
+sketch) writes version ``n`` from version ``n - 1`` and batch
 ``n``.  A batch retried after a crash rewrites the same version from the same
 inputs, so retries are harmless, and a restart continues from the last
 committed batch's version.
@@ -29,8 +29,6 @@ def read_previous(spark: SparkSession, folder: str, batch_id: int,
         path = version_path(folder, b)
         if path_exists(spark, f"{path}/_SUCCESS"):
             return spark.read.schema(empty.schema).parquet(path)
-        if b < batch_id - 64:
-            break
     return empty
 
 
@@ -51,49 +49,3 @@ def read_latest(spark: SparkSession, folder: str) -> DataFrame:
     if not names:
         raise FileNotFoundError(f"no complete version under {folder}")
     return spark.read.parquet(f"{folder.rstrip('/')}/{names[-1]}")
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def write_small_version(spark: SparkSession, folder: str, batch_id: int, doc) -> None:
-    """Write a small JSON document (positions, one entry per topic partition)
-    as version ``batch_id`` from the driver, like Spark's own offset log.
-
-    The handler returns, and Spark commits the batch, only after the file is
-    closed, so a later batch never reads a partial version; a retried batch
-    overwrites its own version.
-    """
-    import json
-
-    fs, p = _fs_path(spark, f"{folder.rstrip('/')}/v={batch_id:012d}.json")
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(json.dumps(doc).encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_small_previous(spark: SparkSession, folder: str, batch_id: int, default):
-    """The newest JSON version written before ``batch_id`` (``default`` if none)."""
-    import json
-
-    fs, root = _fs_path(spark, folder)
-    if not fs.exists(root):
-        return default
-    names = sorted(st.getPath().getName() for st in fs.listStatus(root)
-                   if st.getPath().getName().startswith("v=")
-                   and st.getPath().getName().endswith(".json"))
-    names = [n for n in names if int(n[2:-5]) < batch_id]
-    if not names:
-        return default
-    fs, p = _fs_path(spark, f"{folder.rstrip('/')}/{names[-1]}")
-    stream = fs.open(p)
-    try:
-        data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return json.loads(data)

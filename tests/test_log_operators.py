@@ -172,3 +172,14 @@ def test_starting_offsets_json(spark, odd):
     got = {(r.group_id, r.topic): json.loads(r.starting_offsets)
            for r in group_starting_offsets(spark, odd).collect()}
     assert got == want
+
+
+def test_keys_that_decode_alike_are_one_key(spark):
+    from logweave.operators.keys import key_counts, top_keys
+
+    # Made-up malformed keys.
+    raw = spark.createDataFrame(
+        [("t", 0, o, bytearray(k), 0) for o, k in enumerate((b"a\xff", b"a\xfe", b"b"))],
+        "topic string, partition int, offset bigint, key binary, batch_id bigint")
+    assert {(r.key, r.n_records) for r in key_counts(raw).collect()} == {("a\ufffd", 2), ("b", 1)}
+    assert [(r.rank, r.key) for r in top_keys(raw).collect()] == [(1, "a\ufffd"), (2, "b")]

@@ -107,6 +107,18 @@ def test_write_once_survives_a_crash(spark, work):
     assert dict(table.dtypes)["batch_id"] == "bigint"
 
 
+def test_batch_in_two_files_keeps_all_rows_and_one_range(spark, work):
+    landing = f"{work}/landing"
+    land(landing, 0, [rec(0, "a", 0, o) for o in range(3)])
+    land(landing, 0, [rec(0, "a", 0, o) for o in range(3, 5)])
+    jobs.write_once_table(stream(spark, landing), f"{work}/t", f"{work}/ck")
+    table = jobs.read_batch_table(spark, f"{work}/t", jobs.decoded_schema(stream(spark, landing)))
+    assert sorted(r.offset for r in table.collect()) == [0, 1, 2, 3, 4]
+    tagged = jobs.tag_with_ranges(stream(spark, landing), f"{work}/out", f"{work}/ck2")
+    assert {(r.from_offset, r.until_offset) for r in tagged.collect()} == {(0, 5)}
+    assert tagged.count() == 5
+
+
 def test_tag_with_ranges_and_positions(spark, work):
     landing = f"{work}/landing"
     land(landing, 0, [rec(0, "a", 0, 0), rec(0, "a", 0, 5), rec(0, "b", 0, 7),
