@@ -147,9 +147,11 @@ def snapshot_updates(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
             touched = changes.select("topic", "partition").distinct()
             current = (spark.read.schema(changes.schema).parquet(table)
                        .join(F.broadcast(touched), ["topic", "partition"], "left_semi"))
-            merged = (current.unionByName(changes)
+            # Of equal offsets the stored row wins: a replay never changes a value.
+            merged = (current.withColumn("stored", F.lit(1))
+                      .unionByName(changes.withColumn("stored", F.lit(0)))
                       .groupBy("topic", "partition", "key")
-                      .agg(F.max_by(F.struct("value", "deleted"), "offset").alias("w"),
+                      .agg(F.max_by(F.struct("value", "deleted"), F.struct("offset", "stored")).alias("w"),
                            F.max("offset").alias("offset"))
                       .select("topic", "partition", "key", "w.value", "offset", "w.deleted"))
         else:

@@ -194,6 +194,14 @@ def test_snapshot_upserts_are_idempotent(spark, work):
         [("X", "5", 5), ("x", "3", 3)]
 
 
+def test_snapshot_keeps_the_first_value_of_an_offset(spark, work):
+    landing = f"{work}/landing"
+    land(landing, 0, [rec(0, "m", 0, 5, b"k", b"first"), rec(0, "m", 0, 6, b"j", b"old")])
+    land(landing, 1, [rec(1, "m", 0, 5, b"k", b"replayed"), rec(1, "m", 0, 7, b"j", b"new")])
+    got = state.snapshot_updates(stream(spark, landing), f"{work}/out", f"{work}/ck")
+    assert {r.key: r.value for r in got.collect()} == {"k": "first", "j": "new"}
+
+
 def test_approx_word_counts_bound(spark, work):
     landing = f"{work}/landing"
     words = [f"w{i % 37}" for i in range(400)] + ["hot"] * 300
