@@ -7,14 +7,16 @@ latest ``committed_at``, and among commits at the same time the larger
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_utf8
-from logweave.operators.ordered import broadcast_if_small, previous_in_order
+from logweave.operators.ordered import previous_in_order
 from logweave.operators.records import record_columns
 
 GROUP_PARTITION = ["group_id", "topic", "partition"]
+# How the Kafka source writes "from the earliest record".
+EARLIEST = -2
 
 
 def latest_positions(commits: DataFrame) -> DataFrame:
@@ -56,13 +58,22 @@ def group_start_offsets(records: DataFrame, commits: DataFrame, group: str) -> D
                     F.coalesce("next_offset", "earliest").alias("start_offset")))
 
 
+def positions_since(raw: DataFrame, since: str) -> DataFrame:
+    """Start offset per partition: its smallest offset with a record stamped ``since`` or later.
+
+    A record's time is that of its first received copy.
+    """
+    records = record_columns(raw, "timestamp")
+    return (records.where(F.col("timestamp") >= F.lit(since).cast(records.schema["timestamp"].dataType))
+            .groupBy("topic", "partition").agg(F.min("offset").alias("start_offset")))
+
+
 def after_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's start offset.
 
-    ``starts`` has one row per topic partition; once a count shows it is
-    small it is broadcast, so the records are never shuffled by partition.
+    ``starts`` has one row per topic partition.
     """
-    return (records.join(broadcast_if_small(starts), ["topic", "partition"], "inner")
+    return (records.join(starts, ["topic", "partition"], "inner")
             .filter(F.col("offset") >= F.col("start_offset")).drop("start_offset"))
 
 
@@ -70,32 +81,31 @@ def consumer_lag(commits: DataFrame, records: DataFrame, block: int = 1 << 16) -
     """Position, log end, lag and pending records per group and partition.
 
     ``n_pending`` counts distinct offsets at or after the position.  Offsets
-    are summarised per block of ``block`` offsets; a position adds the counts
-    of the whole blocks after its own and compares itself only with the
-    offsets of its own block, so no position is paired with a whole partition.
+    are summarised per block of ``block`` offsets; a position takes the sum over
+    all later blocks and compares itself only with the offsets of its own, so no
+    position is paired with a whole partition.
     """
     pos = (latest_positions(commits)
            .select(*GROUP_PARTITION, F.col("next_offset").alias("position"))
            .withColumn("block", F.floor(F.col("position") / F.lit(block))))
     offsets = (records.select("topic", "partition", "offset").distinct()
                .withColumn("block", F.floor(F.col("offset") / F.lit(block))))
-    per_block = offsets.groupBy("topic", "partition", "block").agg(F.count(F.lit(1)).alias("n"))
-    ends = (offsets.groupBy("topic", "partition")
-            .agg((F.max("offset") + 1).alias("end_offset")))
-    pos = broadcast_if_small(pos)
-    later = (pos.alias("p").join(per_block.alias("b"), ["topic", "partition"], "inner")
-             .filter(F.col("b.block") > F.col("p.block"))
-             .groupBy(*GROUP_PARTITION).agg(F.sum("n").alias("n_later")))
-    within = (pos.join(offsets, ["topic", "partition", "block"], "inner")
-              .filter(F.col("offset") >= F.col("position"))
+    blocks = (offsets.groupBy("topic", "partition", "block")
+              .agg(F.count(F.lit(1)).alias("n"), (F.max("offset") + 1).alias("end")))
+    partition = Window.partitionBy("topic", "partition")
+    later = partition.orderBy("block").rangeBetween(1, Window.unboundedFollowing)
+    placed = (pos.unionByName(blocks, allowMissingColumns=True)
+              .withColumns({"end_offset": F.max("end").over(partition),
+                            "n_later": F.coalesce(F.sum("n").over(later), F.lit(0))})
+              .where("group_id is not null").drop("n", "end"))
+    within = (pos.join(offsets, ["topic", "partition", "block"])
+              .where("offset >= position")
               .groupBy(*GROUP_PARTITION).agg(F.count(F.lit(1)).alias("n_within")))
-    out = (pos.join(ends, ["topic", "partition"], "left")
-           .join(later, GROUP_PARTITION, "left")
-           .join(within, GROUP_PARTITION, "left"))
-    n_pending = F.coalesce("n_later", F.lit(0)) + F.coalesce("n_within", F.lit(0))
-    return out.select(*GROUP_PARTITION, "position", "end_offset",
-                      (F.col("end_offset") - F.col("position")).alias("lag"),
-                      n_pending.cast("bigint").alias("n_pending"))
+    n_pending = F.col("n_later") + F.coalesce("n_within", F.lit(0))
+    return placed.join(within, GROUP_PARTITION, "left").select(
+        *GROUP_PARTITION, "position", "end_offset",
+        (F.col("end_offset") - F.col("position")).alias("lag"),
+        n_pending.cast("bigint").alias("n_pending"))
 
 
 def resume_from_commits(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
@@ -112,16 +122,22 @@ def resume_from_commits(records: DataFrame, commits: DataFrame, group: str) -> D
         decode_utf8("value").alias("value"))
 
 
-def starting_offsets_json(commits: DataFrame) -> DataFrame:
+def starting_offsets_json(commits: DataFrame, partitions: DataFrame) -> DataFrame:
     """Per group and topic, the ``startingOffsets`` JSON that resumes a new checkpoint.
 
     Structured Streaming does not read consumer-group offsets from the
     broker; a new checkpoint starts where this JSON says, e.g.
-    ``{"order_record":{"0":1200,"3":88}}``.  One map entry per partition of
-    the topic, so each group's list is bounded by the topic's partitions.
+    ``{"order_record":{"0":1200,"3":-2}}``.  It has to name every partition of
+    the topic: those of ``partitions`` (topic, partition) where the group never
+    committed start at -2, the earliest record.
     """
     pos = latest_positions(commits)
-    per_topic = (pos.groupBy("group_id", "topic")
+    every = (pos.select("group_id", "topic").distinct()
+             .join(partitions.select("topic", "partition").distinct(), "topic")
+             .select(*GROUP_PARTITION, F.lit(EARLIEST).alias("next_offset")))
+    known = pos.select(*GROUP_PARTITION, "next_offset").unionByName(every)
+    starts = known.groupBy(*GROUP_PARTITION).agg(F.max("next_offset").alias("next_offset"))
+    per_topic = (starts.groupBy("group_id", "topic")
                  .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(
                      F.col("partition").cast("string"), F.col("next_offset"))))).alias("p")))
     return per_topic.select("group_id", "topic",

@@ -129,7 +129,3 @@ def producer_delivery_rate(outbox: DataFrame, raw: DataFrame) -> DataFrame:
             .withColumn("n_lost", F.col("n_sent") - F.col("n_delivered"))
             .withColumn("delivery_ratio", F.col("n_delivered") / F.col("n_sent")))
 
-
-def decoded_messages(messages: DataFrame) -> DataFrame:
-    """Messages with key and value shown as text (for reports and checks)."""
-    return messages.withColumn("key", decode_utf8("key")).withColumn("value", decode_utf8("value"))

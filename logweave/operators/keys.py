@@ -74,8 +74,8 @@ def value_size_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     Sizes of distinct records with non-null values.  The percentile sketch
     returns sizes that occur, with rank error at most ``1/accuracy``.
     """
-    sizes = (record_columns(raw, "value").filter(F.col("value").isNotNull())
-             .select("topic", F.octet_length("value").alias("size")))
+    sizes = (record_columns(raw.withColumn("size", F.octet_length("value")), "size")
+             .where("size is not null"))
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return (sizes.groupBy("topic")
             .agg(q.alias("q"), F.max("size").cast("bigint").alias("max_bytes"),
@@ -114,7 +114,7 @@ def compacted_snapshot(raw: DataFrame, compact_topics: DataFrame) -> DataFrame:
     partial aggregate, so a hot key is reduced in every task before the
     shuffle.
     """
-    topics = F.broadcast(compact_topics.select("topic").distinct())
+    topics = compact_topics.select("topic").distinct()
     keyed = (record_columns(raw.join(topics, "topic", "left_semi"), "key", "value")
              .filter(F.col("key").isNotNull())
              .select("topic", "partition", "key", "offset", "value"))

@@ -61,11 +61,22 @@ def ordinal_in_order(df: DataFrame, group: list[str], order: str, slice_of: Colu
             .drop("_slice", "_local", "_before"))
 
 
-def broadcast_if_small(df: DataFrame, limit: int = 100_000) -> DataFrame:
-    """``df`` marked for broadcast when a count shows at most ``limit`` rows.
+def last_before(df: DataFrame, group: list[str], order: list[Column], value: str,
+                slice_of: Column) -> DataFrame:
+    """Replace ``value`` by its last non-null value on the rows before, within the group.
 
-    For tables whose size follows configuration (one row per topic
-    partition or per consumer group), not the data; above the limit the
-    join falls back to a shuffle.
+    ``order`` sorts the rows ascending, and ``slice_of`` must not decrease along
+    it.  A slice looks back into earlier ones through one summary row per slice.
+    Rows with a null in ``group`` are dropped.
     """
-    return F.broadcast(df) if df.count() <= limit else df
+    so_far = (Window.unboundedPreceding, -1)
+    s = df.withColumn("_slice", slice_of)
+    ends = (s.where(F.col(value).isNotNull()).groupBy(*group, "_slice")
+            .agg(F.max_by(value, F.struct(*order)).alias("_end")))
+    slices = s.select(*group, "_slice").distinct().join(ends, [*group, "_slice"], "left")
+    far = slices.withColumn("_far", F.last("_end", ignorenulls=True).over(
+        Window.partitionBy(*group).orderBy("_slice").rowsBetween(*so_far))).drop("_end")
+    near = F.last(value, ignorenulls=True).over(
+        Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(*so_far))
+    return (s.withColumn(value, near).join(far, [*group, "_slice"])
+            .withColumn(value, F.coalesce(value, "_far")).drop("_far", "_slice"))

@@ -105,17 +105,6 @@ def malformed_values(records: DataFrame) -> DataFrame:
                     decode_utf8("value").alias("repaired")))
 
 
-def split_known_topics(records: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (known, unknown) by exact topic name in the catalog.
-
-    The catalog holds one row per topic (a fixed, small table), so it is
-    broadcast to both the semi and the anti join.
-    """
-    names = F.broadcast(catalog.select("topic").distinct())
-    known = records.join(names, "topic", "left_semi")
-    unknown = records.join(names, "topic", "left_anti")
-    return known, unknown
-
 
 def batch_start(batch_id: Column | str, origin: str, batch_seconds: int = 3600) -> Column:
     """Start time of a batch: ``origin`` plus ``batch_id`` batch lengths (no time zone)."""

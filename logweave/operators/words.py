@@ -46,11 +46,6 @@ def with_weight(df: DataFrame, weight: int = 1) -> DataFrame:
     return df.withColumn("weight", F.lit(weight).cast("bigint"))
 
 
-def sum_by_key(df: DataFrame, keys: list[str], value: str = "weight",
-               out: str = "total") -> DataFrame:
-    """Sum ``value`` per key; partial sums are combined before the shuffle."""
-    return df.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(out))
-
 
 def word_count(words: DataFrame, word: str = "word") -> DataFrame:
     """Occurrences per distinct word (columns ``word``, ``cnt``)."""

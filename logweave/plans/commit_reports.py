@@ -71,4 +71,4 @@ def shared_group_resume(spark: SparkSession, folder: str, group: str = "grp-shar
 
 def group_starting_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """The startingOffsets JSON per group and topic, from the commit log."""
-    return starting_offsets_json(_commits(spark, folder))
+    return starting_offsets_json(_commits(spark, folder), read_topics(spark, folder))

@@ -6,15 +6,17 @@ records (one per topic, partition and offset).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.layouts import debug_line, record_text, show_null
+from logweave.functions.text import is_valid_utf8
 from logweave.operators.records import (
     RECORD_ID, decode_records, dedup_records, distinct_records, key_values,
     record_columns, late_records,
-    malformed_values, map_values, record_fields, redelivered_records, split_known_topics,
+    malformed_values, map_values, record_fields, redelivered_records,
 )
+from logweave.operators.transactions import committed_records
 from logweave.session import scratch_folder
 from logweave.sources.tables import read_table
 from logweave.sources.topics import read_topics
@@ -45,17 +47,14 @@ def scan_values(spark: SparkSession, folder: str, topic: str = "order_record") -
     return decode_records(_raw(spark, folder, [topic]).select("value")).select("value")
 
 
-def scan_committed(spark: SparkSession, folder: str,
-                   topics: list[str] | None = None) -> DataFrame:
-    """Records of committed transactions only.
+def scan_committed(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of committed transactions, and those written outside transactions.
 
-    The archive keeps what a committed-only consumer received, so every
-    archived row is visible; from Kafka the same read sets the isolation
-    level (``kafka_read_options(read_committed=True)``).  Defaults to the
-    topics fed from the producer outbox.
+    From Kafka the same read sets the isolation level
+    (``kafka_read_options(read_committed=True)``).
     """
-    topics = ["order_record", "member_account"] if topics is None else topics
-    return scan_topics(spark, folder, topics)
+    return decode_records(committed_records(read_table(spark, folder, "txn_log"))).select(
+        "topic", "partition", "offset", "key", "value")
 
 
 def log_key_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,41 +113,44 @@ HAVING count(DISTINCT batch_id) >= 2
 """
 
 
-def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
-    """Write distinct records with malformed value bytes to a quarantine table.
+def _split_by(rows: DataFrame, set_aside: Column, label: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``rows`` once, in two folders: those that go on, and the quarantine."""
+    out = scratch_folder(rows.sparkSession, label)
+    rows.withColumn("set_aside", set_aside).write.partitionBy("set_aside").parquet(out)
+    written = rows.sparkSession.read.schema(f"{_ddl(rows)}, set_aside boolean").parquet(out)
+    return (written.where("not set_aside").drop("set_aside"),
+            written.where("set_aside").drop("set_aside"))
 
-    The rest continue as decoded records; the quarantine is read back.
-    """
-    out = scratch_folder(spark, "malformed-quarantine")
-    recs = record_columns(_raw(spark, folder), "value")
-    malformed_values(recs).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
 
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
 
-def valid_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct records whose values are well-formed, decoded (the rows that continue)."""
-    recs = distinct_records(_raw(spark, folder))
-    good = recs.filter(F.col("value").isNull() | F.is_valid_utf8(F.col("value").cast("string")))
-    return decode_records(good)
 
+def split_malformed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct records, decoded, that go on; and the quarantine of malformed values."""
+    records = record_columns(_raw(spark, folder), "key", "value")
+    broken = F.col("value").isNotNull() & ~is_valid_utf8("value")
+    valid, malformed = _split_by(records, broken, "malformed-values")
+    return decode_records(valid), malformed_values(malformed)
 
-def quarantine_unknown_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Write rows of topics missing from the catalog to a quarantine folder.
 
-    Known rows pass downstream (``known_topic_rows``); the quarantine is
-    read back.
-    """
-    out = scratch_folder(spark, "unknown-topics")
-    catalog = read_table(spark, folder, "topic_config")
-    _, unknown = split_known_topics(_raw(spark, folder), catalog)
-    unknown.select("topic", "partition", "offset", "batch_id").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of distinct records with malformed value bytes."""
+    return split_malformed(spark, folder)[1]
+
 
+def split_unknown_topics(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose topic is in the catalog; and the quarantine of all others."""
+    catalog = read_table(spark, folder, "topic_config").select("topic", F.lit(True).alias("known")).distinct()
+    rows = _raw(spark, folder)
+    marked = rows.join(catalog, "topic", "left").select(*rows.columns, F.col("known").isNull().alias("unknown"))
+    known, unknown = _split_by(marked, F.col("unknown"), "unknown-topics")
+    return known.drop("unknown"), unknown.drop("unknown")
 
-def known_topic_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows whose topic is in the catalog."""
-    known, _ = split_known_topics(_raw(spark, folder), read_table(spark, folder, "topic_config"))
-    return known
+
+def quarantine_unknown_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the rows of topics missing from the catalog stand."""
+    return split_unknown_topics(spark, folder)[1].select("topic", "partition", "offset", "batch_id")
 
 
 UNKNOWN_TOPICS_SQL = """

@@ -54,3 +54,9 @@ def kafka_write_options(bootstrap_servers: str, idempotent: bool = True) -> dict
         opts["kafka.enable.idempotence"] = "true"
         opts["kafka.acks"] = "all"
     return opts
+
+
+def write_to_kafka(messages: DataFrame, bootstrap_servers: str, idempotent: bool = True) -> None:
+    """Send messages (topic, key, value [, msg_id]) to Kafka; a failed send fails the job."""
+    (to_kafka_frame(messages).write.format("kafka")
+     .options(**kafka_write_options(bootstrap_servers, idempotent), includeHeaders="true").save())

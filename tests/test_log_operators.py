@@ -167,6 +167,9 @@ def test_starting_offsets_json(spark, odd):
         v = (c["committed_at"], c["next_offset"])
         latest[k] = max(latest.get(k, v), v)
     want = {}
+    parts = {(r["topic"], r["partition"]) for r in brute.table(odd, "topic_records")}
+    for g, t in {(g, t) for g, t, _ in latest}:
+        want[g, t] = {t: {str(p): -2 for u, p in parts if u == t}}
     for (g, t, p), (_, n) in latest.items():
         want.setdefault((g, t), {}).setdefault(t, {})[str(p)] = n
     got = {(r.group_id, r.topic): json.loads(r.starting_offsets)
@@ -183,3 +186,16 @@ def test_keys_that_decode_alike_are_one_key(spark):
         "topic string, partition int, offset bigint, key binary, batch_id bigint")
     assert {(r.key, r.n_records) for r in key_counts(raw).collect()} == {("a\ufffd", 2), ("b", 1)}
     assert [(r.rank, r.key) for r in top_keys(raw).collect()] == [(1, "a\ufffd"), (2, "b")]
+
+
+def test_starting_offsets_name_partitions_without_commits(spark):
+    import json
+
+    from logweave.operators.commits import starting_offsets_json
+
+    commits = spark.createDataFrame([("g", "t", 1, "2026-11-01", 7)],
+                                    "group_id string, topic string, partition int, "
+                                    "committed_at string, next_offset bigint")
+    partitions = spark.createDataFrame([("t", 0), ("t", 1), ("u", 0)], "topic string, partition int")
+    row = starting_offsets_json(commits, partitions).first()
+    assert json.loads(row.starting_offsets) == {"t": {"0": -2, "1": 7}}
