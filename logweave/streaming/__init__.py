@@ -1,8 +1,7 @@
 """Structured Streaming jobs over topic streams.
 
 Streams come from ``sources.topics`` (Kafka, or archive files landing in a
-folder).  Per-batch work runs in ``foreachBatch`` handlers; counts and
-counters live in Spark's checkpointed state; small per-batch tables (offset
-positions, sketches) are versioned by batch number next to the checkpoint, so
-a retried batch rewrites its own version and nothing else.
+folder).  Per-batch work runs in ``foreachBatch`` handlers; counts, counters
+and sketches live in Spark's checkpointed state.  What a batch writes is kept
+by its number, so a retried batch replaces its own rows and nothing else.
 """

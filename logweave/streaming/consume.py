@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 Handler = Callable[[DataFrame, int], None]
+CALL_TYPES = (pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
 
 
 def run_until_drained(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -45,23 +49,20 @@ def consume(stream: DataFrame, handler: Handler, checkpoint: str, every: str = "
 
 
 def drain_rounds(make_stream: Callable[[], DataFrame], handler: Handler, checkpoint: str,
-                 before_round: Callable[[int], None] | None = None,
-                 max_rounds: int = 1000) -> int:
+                 before_round: Callable[[int], None] | None = None) -> int:
     """Drain repeatedly on one checkpoint until a round receives nothing.
 
-    ``before_round(n)`` runs before round ``n`` (for example to wait for more
-    data).  Returns the number of rounds that received rows.
+    ``before_round(n)`` runs before round ``n``: it may wait for more data, or
+    raise to give up.  Returns the number of rounds that received rows.
     """
     rounds = 0
-    for n in range(max_rounds):
+    while True:
         if before_round is not None:
-            before_round(n)
+            before_round(rounds)
         query = drain(make_stream(), handler, checkpoint)
-        progress = query.recentProgress
-        if sum(p.get("numInputRows", 0) for p in progress) == 0:
+        if not any(p.get("numInputRows", 0) for p in query.recentProgress):
             return rounds
         rounds += 1
-    raise RuntimeError("backlog still growing after the last allowed round")
 
 
 def each_record(fn: Callable[[object], None]) -> Handler:
@@ -71,17 +72,32 @@ def each_record(fn: Callable[[object], None]) -> Handler:
     return handler
 
 
-def each_partition(fn: Callable[[object], None],
-                   order: tuple[str, ...] = ("topic", "partition", "offset")) -> Handler:
-    """A batch handler that runs ``fn(rows)`` once per task, records in log order.
+def print_records(rows: Iterator[dict]) -> None:
+    """Print key and value of each record on the executor."""
+    for row in rows:
+        print(f"key={row['key']} value={row['value']}")
 
-    Rows are grouped by topic partition and sorted by offset inside each
-    task, so per-partition setup (a connection, a client) is paid once.
+
+def partition_calls(fn: Callable[[Iterator[dict]], object]) -> Callable:
+    """Function for ``mapInArrow`` that calls ``fn(rows)`` per (batch_id, topic, partition).
+
+    Its input is sorted by these and the offset.  Rows that ``fn`` leaves are skipped.
     """
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        (batch.repartition(*order[:2]).sortWithinPartitions(*order)
-         .foreachPartition(fn))
-    return handler
+    def calls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for key, group in groupby(rows, itemgetter("batch_id", "topic", "partition")):
+            taken = [0, None, None]
+
+            def watched(group=group, taken=taken):
+                for row in group:
+                    taken[:] = taken[0] + 1, row["offset"] if taken[0] == 0 else taken[1], row["offset"]
+                    yield row
+
+            fn(watched())
+            names = ("batch_id", "topic", "partition", "n_rows", "first_offset", "last_offset")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([v], t) for v, t in zip((*key, *taken), CALL_TYPES, strict=True)], names)
+    return calls
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from logweave.functions.layouts import RANGE_RULE, pair_line, range_line, record_text, show_null
 from logweave.functions.text import decode_utf8
 from logweave.operators.offsets import BATCH_PARTITION
-from logweave.session import scratch_folder
+from logweave.operators.records import record_columns
 from logweave.sinks.tables import write_once
 from logweave.sinks.text import escape_line, read_written_lines
-from logweave.streaming.consume import drain, path_exists, run_until_drained
+from logweave.streaming.consume import drain, partition_calls, path_exists, run_until_drained
 
 RECEIVED_COLUMNS = ["batch_id", "topic", "partition", "offset", "key", "value"]
 
@@ -85,8 +85,11 @@ def tag_with_ranges(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
     drain(stream, handler, checkpoint)
     received = _read_received(spark, out, decoded_schema(stream))
-    ranges = received.groupBy(*BATCH_PARTITION).agg(
+    committed = _new_run(out, "ranges")
+    (received.groupBy(*BATCH_PARTITION).agg(
         F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
+     .write.parquet(committed))
+    ranges = spark.read.parquet(committed)
     path = _new_run(out, "records")
     (received.dropDuplicates([*BATCH_PARTITION, "offset"]).join(ranges, BATCH_PARTITION)
      .select(*BATCH_PARTITION, "offset", "key", "value", "from_offset", "until_offset")
@@ -110,9 +113,9 @@ def _read_received(spark, out: str, schema) -> DataFrame:
 
 
 def committed_positions(spark, out: str) -> DataFrame:
-    """Positions after ``tag_with_ranges``: the largest received offset + 1 per partition."""
-    return (spark.read.parquet(f"{out}/received")
-            .groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")))
+    """Positions after ``tag_with_ranges``, from the ranges it has stored."""
+    return (spark.read.parquet(f"{out}/ranges")
+            .groupBy("topic", "partition").agg(F.max("until_offset").alias("next_offset")))
 
 
 def record_batches(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -142,26 +145,40 @@ def decoded_schema(stream: DataFrame):
     return decoded(stream.select(*RECEIVED_COLUMNS)).schema
 
 
-def consume_from_positions(stream: DataFrame, starts: DataFrame, out: str,
-                           checkpoint: str) -> DataFrame:
+def from_positions(stream: DataFrame, starts: DataFrame, unlisted: bool) -> DataFrame:
+    """Rows of ``stream`` at or after their partition's ``start_offset``.
+
+    ``starts`` has one row per partition of the topics read, as many as the Kafka
+    source's own start positions.  They become part of the stream's filter, so a
+    micro-batch neither reads nor joins them.  ``unlisted`` tells whether
+    partitions without a position are read.
+    """
+    at = {f"{r.partition} {r.topic}": r.start_offset for r in starts.collect()}
+    if not at:
+        return stream.where(F.lit(unlisted))
+    known = F.create_map(*[F.lit(x) for pair in at.items() for x in pair])
+    start = known[F.concat_ws(" ", "partition", "topic")]
+    return stream.where(F.coalesce(F.col("offset") >= start, F.lit(unlisted)))
+
+
+def consume_from_positions(stream: DataFrame, starts: DataFrame, out: str, checkpoint: str,
+                           unlisted: bool = True) -> DataFrame:
     """Consume records at or after each partition's position, once each.
 
     ``starts`` (topic, partition, start_offset) holds the positions; a partition
-    without one begins at its earliest record.  Micro-batches only filter and
-    decode, and the file sink's log leaves out what a retry writes again.  When
-    the stream is drained, copies are dropped in one pass over the committed
-    rows, which also writes them as four labelled lines each to a new folder in
-    ``out/report``.
+    without one begins at its earliest record, or is left out if ``unlisted`` is
+    false.  Micro-batches only filter and copy, and the file sink's log leaves
+    out what a retry writes again.  When the stream is drained, the first
+    received copy of each record is kept in one pass over the committed rows,
+    decoded, and printed as four labelled lines to a new folder in ``out/report``.
     """
     spark = stream.sparkSession
-    at = scratch_folder(spark, "start-positions")  # so that no micro-batch works them out again
-    starts.select("topic", "partition", "start_offset").write.parquet(at)
-    rows = decoded(stream.select("topic", "partition", "offset", "key", "value")
-                   .join(spark.read.parquet(at), ["topic", "partition"], "left")
-                   .where("start_offset is null or offset >= start_offset").drop("start_offset"))
-    run_until_drained(rows.writeStream.format("parquet").option("path", f"{out}/records"), checkpoint)
-    records = (spark.read.schema(rows.schema).parquet(f"{out}/records")
-               .dropDuplicates(["topic", "partition", "offset"]))
+    rows = from_positions(stream, starts, unlisted).select(*RECEIVED_COLUMNS, "timestamp")
+    run_until_drained(rows.writeStream.format("parquet").option("path", f"{out}/received"), checkpoint)
+    path = _new_run(out, "records")
+    received = spark.read.schema(rows.schema).parquet(f"{out}/received")
+    decoded(record_columns(received, "key", "value", "timestamp")).write.parquet(path)
+    records = spark.read.parquet(path).drop("batch_id")
     (records.select(escape_line(record_text(show_null("key"), show_null("value"), "partition", "offset"))
                     .alias("value")).write.text(_new_run(out, "report")))
     return records
@@ -187,7 +204,26 @@ def read_batch_table(spark, table: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(table).select(*RECEIVED_COLUMNS)
 
 
-__all__ = [
-    "print_pairs", "print_values", "tag_with_ranges", "committed_positions", "record_batches",
-    "consume_from_positions", "write_once_table", "read_batch_table",
-]
+def call_per_partition(stream: DataFrame, fn: Callable, out: str, checkpoint: str) -> DataFrame:
+    """Run ``fn(rows)`` once per (batch_id, topic, partition) of every micro-batch.
+
+    ``rows`` is an iterator of dictionaries in ascending offset, decoded; what
+    ``fn`` does before taking the first is its set-up.  Rows stream through, so
+    a busy partition never has to fit in memory.  Returns one row per call with
+    how many rows it took and the first and last offset.  A micro-batch is
+    committed after all its calls have ended.
+    """
+    spark = stream.sparkSession
+    schema = ("batch_id bigint, topic string, partition int, n_rows bigint, first_offset bigint, "
+              "last_offset bigint")
+
+    def handler(batch: DataFrame, epoch: int) -> None:
+        rows = decoded(batch.select(*RECEIVED_COLUMNS))
+        calls = (rows.repartition(*BATCH_PARTITION).sortWithinPartitions(*BATCH_PARTITION, "offset")
+                 .mapInArrow(partition_calls(fn), schema))
+        write_once(calls, epoch, out)
+
+    drain(stream, handler, checkpoint)
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out).drop("epoch")

@@ -9,6 +9,7 @@ the rows updated by a batch into a table partitioned by batch number
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,11 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logweave.functions.text import decode_utf8
+from logweave.functions.text import decode_utf8, floor_div
 from logweave.operators.words import text_tokens
 from logweave.sinks.tables import overwrite_batches
 from logweave.streaming.consume import run_until_drained
-from logweave.streaming.versioned import read_previous, write_version
 
 
 def _write_updates(out: str):
@@ -43,23 +43,14 @@ def latest_counts(spark, out: str, keys: list[str], count: str) -> DataFrame:
 def running_count(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Running total of received rows, reported per received ``batch_id``.
 
-    Rows per ``batch_id`` are streaming state; after every micro-batch the
-    handler writes the running totals (a cumulative sum over the few
-    batch ids) for that point of the stream.
+    Rows per ``batch_id`` are streaming state, and a micro-batch writes only the
+    counts that it changed.  The totals are one cumulative sum on reading, over
+    one row per ``batch_id``.
     """
-    spark = stream.sparkSession
-    per_batch = stream.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-
-    def handler(batch: DataFrame, epoch: int) -> None:
-        w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = batch.select("batch_id", F.sum("n").over(w).cast("bigint").alias("total"))
-        write_version(totals, out, epoch)
-
-    writer = per_batch.writeStream.outputMode("complete").foreachBatch(handler)
-    run_until_drained(writer, checkpoint)
-    from logweave.streaming.versioned import read_latest
-
-    return read_latest(spark, out)
+    _drain_updates(stream.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")), out, checkpoint)
+    so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (latest_counts(stream.sparkSession, out, ["batch_id"], "n")
+            .select("batch_id", F.sum("n").over(so_far).cast("bigint").alias("total")))
 
 
 def running_key_counts(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -77,14 +68,14 @@ def streaming_word_count(stream: DataFrame, out: str, checkpoint: str) -> DataFr
     return latest_counts(stream.sparkSession, out, ["word"], "cnt")
 
 
-# Counter state per key: current value and the last applied sequence number.
-COUNTER_STATE = "value long, last_seq long"
-COUNTER_OUT = "counter_key string, counter long, last_seq long"
+# Counter state per slice of a key: value, whether a reset set it, last applied sequence number.
+COUNTER_STATE = "value long, is_set boolean, last_seq long"
+COUNTER_OUT = f"counter_key string, slice long, {COUNTER_STATE}"
 
 
 def _apply_counter_ops(key: tuple, frames: Iterator[pd.DataFrame],
                        state: GroupState) -> Iterator[pd.DataFrame]:
-    value, last_seq = state.get if state.exists else (0, None)
+    value, is_set, last_seq = state.get if state.exists else (0, False, None)
     ops = pd.concat(list(frames), ignore_index=True)
     ops = ops.drop_duplicates("seq").sort_values("seq")
     if last_seq is not None:
@@ -93,124 +84,84 @@ def _apply_counter_ops(key: tuple, frames: Iterator[pd.DataFrame],
         resets = ops["reset_to"].notna().to_numpy()
         if resets.any():
             last = len(resets) - 1 - resets[::-1].argmax()
-            value = int(ops["reset_to"].iloc[last]) + int((~resets[last + 1:]).sum())
+            value, is_set = int(ops["reset_to"].iloc[last]) + int((~resets[last + 1:]).sum()), True
         else:
             value = int(value) + len(ops)
         last_seq = int(ops["seq"].iloc[-1])
-        state.update((value, last_seq))
-    yield pd.DataFrame({"counter_key": [key[0]], "counter": [value],
-                        "last_seq": [last_seq]})
+        state.update((value, is_set, last_seq))
+    yield pd.DataFrame({"counter_key": [key[0]], "slice": [key[1]], "value": [value],
+                        "is_set": [is_set], "last_seq": [last_seq]})
 
 
-def counter_stream(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Keyed resettable counters kept as checkpointed per-key state.
+def counter_stream(stream: DataFrame, out: str, checkpoint: str,
+                   slice_ops: int = 1 << 16) -> DataFrame:
+    """Keyed resettable counters kept as checkpointed state.
 
     Operations arrive in ascending ``seq``; one already applied (a copy in a
-    later batch) is skipped by comparing with the key's last applied seq.
-    Each batch emits the counters it changed.
+    later batch) is skipped by comparing with the last applied seq.  State is
+    kept per key and slice of ``slice_ops`` sequence numbers, which bounds what
+    one call gets of a busy key.  Each batch writes the slices it changed.  A
+    counter is the sum of its slices from the last one that holds a reset.
     """
-    ops = stream.select("counter_key", "seq", "reset_to")
-    counters = ops.groupBy("counter_key").applyInPandasWithState(
+    ops = stream.select("counter_key", floor_div("seq", slice_ops).alias("slice"), "seq", "reset_to")
+    slices = ops.groupBy("counter_key", "slice").applyInPandasWithState(
         _apply_counter_ops, COUNTER_OUT, COUNTER_STATE, "update", GroupStateTimeout.NoTimeout)
-    _drain_updates(counters, out, checkpoint)
-    spark = stream.sparkSession
-    return (spark.read.parquet(out).groupBy("counter_key")
-            .agg(F.max_by("counter", "last_seq").alias("counter")))
+    _drain_updates(slices, out, checkpoint)
+    latest = (stream.sparkSession.read.parquet(out).groupBy("counter_key", "slice")
+              .agg(F.max_by(F.struct("value", "is_set"), "last_seq").alias("s")))
+    last_set = F.max(F.when(F.col("s.is_set"), F.col("slice"))).over(Window.partitionBy("counter_key"))
+    return (latest.withColumn("last_set", last_set)
+            .where("last_set is null or slice >= last_set")
+            .groupBy("counter_key").agg(F.sum("s.value").alias("counter")))
 
 
 def snapshot_updates(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Maintain the compacted snapshot of a stream as a table.
 
     Streaming state keeps, per (topic, partition, key bytes), the record with
-    the largest offset; a null value is kept as a tombstone so that an older
-    value replayed later cannot resurrect a deleted key.  Each batch's
-    changed keys are merged into the table ``out/table`` (partitioned by
-    topic and partition): the touched partitions are rebuilt from their
-    current rows plus the changes, larger offset winning, and replaced.
-    Merging is idempotent, so a retried batch changes nothing.
+    the largest offset, of equal offsets the one received first; a null value
+    stays as a delete marker, so that an older value replayed later cannot bring
+    a deleted key back.  Each batch appends the keys it touched, and the newest
+    row of a key is its state.  When the stream is drained, the rows that live
+    are written to a new folder in ``out/table``.
     """
     spark = stream.sparkSession
-    latest = (stream.filter(F.col("key").isNotNull())
-              .groupBy("topic", "partition", "key")
-              .agg(F.max_by(F.struct(F.col("value").isNull().alias("deleted"),
-                                     F.col("value").alias("value")), "offset").alias("w"),
-                   F.max("offset").alias("offset")))
-    table = f"{out}/table"
-
-    def handler(batch: DataFrame, epoch: int) -> None:
-        changes = batch.select("topic", "partition", "key", F.col("w.value").alias("value"),
-                               "offset", F.col("w.deleted").alias("deleted"))
-        staged = f"{out}/staged/v={epoch:012d}"
-        from logweave.streaming.consume import path_exists
-
-        if path_exists(spark, table):
-            touched = changes.select("topic", "partition").distinct()
-            current = (spark.read.schema(changes.schema).parquet(table)
-                       .join(F.broadcast(touched), ["topic", "partition"], "left_semi"))
-            # Of equal offsets the stored row wins: a replay never changes a value.
-            merged = (current.withColumn("stored", F.lit(1))
-                      .unionByName(changes.withColumn("stored", F.lit(0)))
-                      .groupBy("topic", "partition", "key")
-                      .agg(F.max_by(F.struct("value", "deleted"), F.struct("offset", "stored")).alias("w"),
-                           F.max("offset").alias("offset"))
-                      .select("topic", "partition", "key", "w.value", "offset", "w.deleted"))
-        else:
-            merged = changes
-        merged.write.mode("overwrite").parquet(staged)
-        (spark.read.parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("topic", "partition").parquet(table))
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(handler)
-    run_until_drained(writer, checkpoint)
-    snap = spark.read.parquet(table)
-    return (snap.filter(~F.col("deleted"))
-            .select("topic", F.col("partition").cast("int").alias("partition"),
-                    decode_utf8("key").alias("key"), decode_utf8("value").alias("value"),
-                    "offset"))
+    arrival = F.struct("offset", -F.col("batch_id"))
+    latest = (stream.where("key is not null").groupBy("topic", "partition", "key")
+              .agg(F.max_by(F.struct("value", "offset"), arrival).alias("w")))
+    _drain_updates(latest, f"{out}/changes", checkpoint)
+    table = f"{out}/table/run={uuid.uuid4().hex[:12]}"
+    (spark.read.parquet(f"{out}/changes").groupBy("topic", "partition", "key")
+     .agg(F.max_by("w", "epoch").alias("w")).where("w.value is not null")
+     .select("topic", "partition", "key", "w.value", "w.offset").write.parquet(table))
+    return spark.read.parquet(table).select(
+        "topic", "partition", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "offset")
 
 
 def approx_word_counts(stream: DataFrame, out: str, checkpoint: str, width: int = 1 << 15,
                        depth: int = 6) -> DataFrame:
-    """Running word counts from a count-min sketch kept across batches.
-
-    Per batch, exact word counts of the batch are folded into a
-    ``depth x width`` table of counters (version per batch next to the
-    checkpoint; its size never grows) and the batch's new words are added
-    to the word list.  A word's estimate is the smallest of its ``depth``
-    counters: never below the true count, and above it by more than
-    ``N / 1000`` tokens (N = all tokens) only with negligible probability at
-    these sizes.
+    """Running word counts from a count-min sketch.
+
+    The sketch, ``depth x width`` counters, is a streaming count per cell and
+    lives in the checkpoint; its size never grows.  A second query on the same
+    stream appends each batch's distinct words to the word list.  A word's
+    estimate is the smallest of its ``depth`` counters: never below the true
+    count, and above it by more than ``N / 1000`` tokens (N = all tokens) only
+    with negligible probability at these sizes.
     """
     spark = stream.sparkSession
     words = text_tokens(stream.select(decode_utf8("value").alias("value")), "value")
-    empty = spark.createDataFrame([], "row int, col long, n long")
-    sketch_dir = f"{out}/sketch"
-    words_dir = f"{out}/words"
 
     def cells(df: DataFrame) -> DataFrame:
-        return df.select(F.posexplode(F.array(*[
-            F.pmod(F.xxhash64(F.col("word"), F.lit(r)), F.lit(width)) for r in range(depth)
-        ])).alias("row", "col"), *[c for c in df.columns if c != "word"])
-
-    def handler(batch: DataFrame, epoch: int) -> None:
-        counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("n")).persist()
-        try:
-            delta = cells(counts).select(F.col("row").cast("int"), "col", "n")
-            prev = read_previous(spark, sketch_dir, epoch, empty)
-            sketch = (prev.unionByName(delta).groupBy("row", "col")
-                      .agg(F.sum("n").cast("bigint").alias("n")))
-            write_version(sketch, sketch_dir, epoch)
-            overwrite_batches(counts.select("word").withColumn("epoch", F.lit(epoch)),
-                              words_dir, "epoch")
-        finally:
-            counts.unpersist()
-
-    run_until_drained(words.writeStream.foreachBatch(handler), checkpoint)
-    from logweave.streaming.versioned import read_latest
-
-    sketch = read_latest(spark, sketch_dir)
-    vocab = spark.read.parquet(words_dir).select("word").distinct()
-    probes = cells(vocab.withColumn("_w", F.col("word"))).withColumnRenamed("_w", "word")
-    return (probes.join(sketch, ["row", "col"], "left")
-            .groupBy("word").agg(F.min(F.coalesce("n", F.lit(0))).cast("bigint").alias("est_cnt")))
+        return df.select("*", F.posexplode(F.array(*[
+            F.pmod(F.xxhash64("word", F.lit(r)), F.lit(width)) for r in range(depth)])).alias("row", "col"))
+
+    _drain_updates(cells(words).groupBy("row", "col").agg(F.count(F.lit(1)).alias("n")),
+                   f"{out}/sketch", f"{checkpoint}/sketch")
+    write = _write_updates(f"{out}/words")
+    run_until_drained(words.writeStream.foreachBatch(
+        lambda batch, epoch: write(batch.select("word").distinct(), epoch)), f"{checkpoint}/words")
+    sketch = latest_counts(spark, f"{out}/sketch", ["row", "col"], "n")
+    vocabulary = spark.read.parquet(f"{out}/words").select("word").distinct()
+    return (cells(vocabulary).join(sketch, ["row", "col"])
+            .groupBy("word").agg(F.min("n").alias("est_cnt")))

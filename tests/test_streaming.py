@@ -13,6 +13,7 @@ from logweave.session import scratch_folder
 from logweave.sources.topics import RAW_SCHEMA, kafka_read_options, read_topic_stream
 from logweave.sinks.log import kafka_write_options
 from logweave.streaming import jobs, state
+from logweave.streaming.consume import consume, each_record
 
 ARROW = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
                    ("key", pa.binary()), ("value", pa.binary()),
@@ -217,6 +218,59 @@ def test_approx_word_counts_bound(spark, work):
         assert c <= got[w] <= c + 0.001 * len(words)
 
 
+def test_busy_counter_over_several_slices(spark, work):
+    landing = f"{work}/landing"
+    ops = spark.createDataFrame([("hot", i, 100 if i == 13 else None) for i in range(40)],
+                                "counter_key string, seq long, reset_to long").coalesce(1)
+
+    def run():
+        s = spark.readStream.schema(ops.schema).parquet(landing)
+        return state.counter_stream(s, f"{work}/out", f"{work}/ck", slice_ops=8).first().counter
+
+    ops.where("seq < 21").write.parquet(landing)
+    assert run() == 107
+    ops.where("seq >= 18").write.mode("append").parquet(landing)
+    assert run() == 126
+
+
+def test_sketch_goes_on_after_a_restart(spark, work):
+    landing = f"{work}/landing"
+    for batch in range(2):
+        land(landing, batch, [rec(batch, "m", 0, batch, None, b"a b a")])
+        got = state.approx_word_counts(stream(spark, landing), f"{work}/out", f"{work}/ck")
+    assert {r.word: r.est_cnt for r in got.collect()} == {"a": 4, "b": 2}
+
+
+def test_one_call_per_partition(spark, work):
+    landing = f"{work}/landing"
+    six_six_three(landing)
+
+    def take_two(rows):
+        assert next(rows)["value"] == "v"
+        next(rows, None)
+
+    got = jobs.call_per_partition(stream(spark, landing, files=2), take_two, f"{work}/out", f"{work}/ck")
+    want = {(b, "orders", p, n, 2 * b, 2 * b + n - 1) for b, n in ((0, 2), (1, 2), (2, 1)) for p in range(3)}
+    assert {tuple(r) for r in got.collect()} == want and got.count() == len(want)
+
+
+def test_time_box_and_record_hook(spark, work):
+    landing = f"{work}/landing"
+    six_six_three(landing)
+    seen = spark.sparkContext.accumulator(0)
+    query = consume(stream(spark, landing), each_record(lambda row: seen.add(1)), f"{work}/ck",
+                    every="1 second", timeout_s=12)
+    assert not query.isActive and seen.value == 15
+
+
+def test_only_listed_partitions_are_replayed(spark, work):
+    landing = f"{work}/landing"
+    six_six_three(landing)
+    starts = spark.createDataFrame([("orders", 1, 3)], "topic string, partition int, start_offset long")
+    got = jobs.consume_from_positions(stream(spark, landing), starts, f"{work}/out", f"{work}/ck", unlisted=False)
+    assert sorted((r.partition, r.offset) for r in got.collect()) == [(1, 3), (1, 4)]
+
+
 def test_kafka_option_maps():
     opts = kafka_read_options("b1:9092,b2:9092", ["t1", "t2"], read_committed=True,
                               allow_gaps=True, max_offsets_per_trigger=1000)
