@@ -13,8 +13,9 @@ from logweave.operators.delivery import (
 from logweave.operators.records import record_columns
 from logweave.session import scratch_folder
 from logweave.sinks.log import append_messages, read_log
-from logweave.sources.tables import read_table
+from logweave.sources.tables import read_table, table_path
 from logweave.sources.topics import read_topics
+from logweave.streaming.consume import run_until_drained
 from logweave.plans.key_reports import DISTINCT_RECORDS_SQL
 
 
@@ -154,15 +155,21 @@ SELECT DISTINCT msg_id, topic, encode("key") AS "key", encode("value") AS "value
 
 
 def roundtrip_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the outbox, consume the log back, compare counts per outbox topic.
+    """Publish the outbox, consume the log back as a stream, compare counts per outbox topic.
 
-    The consumed side is the archived topic log read with its schema: a
-    message counts as consumed when some record of its topic carries its id.
+    The archived log is drained with its schema, of which only topic and message
+    id are read.  A message counts as consumed when some record of its topic
+    carries its id.
     """
-    outbox = _outbox(spark, folder)
-    publish_outbox(spark, folder).count()
-    consumed = _raw(spark, folder).select("topic", "msg_id")
-    return roundtrip_counts(outbox, consumed)
+    out = scratch_folder(spark, "round-trip")
+    append_messages(outbox_to_messages(_outbox(spark, folder)), f"{out}/log", extra=["msg_id"])
+    produced = read_log(spark, f"{out}/log").select("topic", "msg_id")
+    # A pattern, since a stream reads folders and patterns but no single file by its name.
+    stream = (spark.readStream.schema("topic string, msg_id bigint")
+              .parquet(table_path(folder, "topic_records") + "*").where("msg_id is not null"))
+    run_until_drained(stream.writeStream.format("parquet").option("path", f"{out}/consumed"), f"{out}/checkpoint")
+    consumed = spark.read.schema(stream.schema).parquet(f"{out}/consumed")
+    return roundtrip_counts(produced, consumed)
 
 
 ROUNDTRIP_SQL = """
