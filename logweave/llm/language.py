@@ -90,18 +90,20 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 32, max_bytes:
                     doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> tuple:
     """Distinct words of up to ``docs_per_language`` whole documents of each language.
 
-    Documents are picked by a hash of their id among those of at most
+    Documents are picked by a hash of their id and text among those of at most
     ``max_bytes`` bytes; rows without text or language teach nothing.
     """
     rows = (labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
             .where("lang is not null and octet_length(text) between 1 and " + str(int(max_bytes)))
-            .withColumn("draw", F.xxhash64("id", "lang")))
+            .withColumn("draw", F.xxhash64("id", "lang", "text")))
     # Spark keeps the first rows of each language in every task before it shuffles.
     first = Window.partitionBy("lang").orderBy("draw")
     picked = (rows.select("lang", "draw").withColumn("rank", F.row_number().over(first))
               .where(F.col("rank") <= docs_per_language).select("lang", "draw").distinct())
     words: dict[str, set[str]] = {}
-    for name, value in rows.join(F.broadcast(picked), ["lang", "draw"]).select("lang", "text").collect():
+    # Repeated rows share a draw; one of them is enough.
+    sample = rows.join(F.broadcast(picked), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+    for name, value in sample.select("lang", "text").collect():
         words.setdefault(name, set()).update(_LETTERS.findall(value.lower()))
     return tuple((name, tuple(sorted(found))) for name, found in sorted(words.items()) if found)
 

@@ -3,7 +3,9 @@
 Each source gets a share of the mix by weight, up to a largest repetition rate;
 what a capped source leaves over goes to the others by weight.  A document of a
 source with rate r is taken floor(r) times, and once more with the probability
-of r's fraction, decided by a hash of the document, so that runs agree.
+of r's fraction, decided by a seeded hash of the document, so that runs agree.
+Few or very unequal documents can leave a source far from its target, so each
+source tries several seeds and takes the one that comes nearest.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from logweave.llm.shared import saved
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
+# Seeds that every source tries.
+TRIALS = 32
 
 
 def word_count(text: str | Column) -> Column:
@@ -69,15 +73,32 @@ def planned_copies(docs: DataFrame, weights: Sequence[float], share: float = 1.0
         F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
         word_count(docs[text]).alias("size"), docs[source].alias("source"),
         F.xxhash64(F.lit(seed), docs[doc_id], docs[text]).alias("draw"))
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    measured = saved(rows.select("source", "size", "draw"), "document-sizes")
+    sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
     # One row per source, read back from a file: its size decides how it is joined.
-    rates = saved(source_targets(sizes, weights, share, max_rate), "source-rates").select(
-        F.col("source").alias("of"), "source_size", "target", "rate")
-    chance = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
+    rates = saved(source_targets(sizes, weights, share, max_rate), "source-rates")
+    seeds = saved(_nearest_trials(measured, rates), "source-seeds").withColumnRenamed("source", "of")
+    return rows.join(seeds, F.col("source").eqNullSafe(F.col("of"))).select(
+        "row", "size", "source_size", "target", _copies(F.col("trial")).alias("copies"))
+
+
+def _copies(trial: Column) -> Column:
+    """Copies of a document by its source's ``rate``, its own ``draw`` and the seed tried."""
+    chance = F.shiftrightunsigned(F.xxhash64("draw", trial), 11) / F.lit(float(1 << 53))
     whole = F.floor("rate")
-    return rows.join(rates, F.col("source").eqNullSafe(F.col("of"))).select(
-        "row", "size", "source_size", "target",
-        (whole + (chance < F.col("rate") - whole).cast("int")).cast("int").alias("copies"))
+    return (whole + (chance < F.col("rate") - whole).cast("int")).cast("int")
+
+
+def _nearest_trials(measured: DataFrame, rates: DataFrame) -> DataFrame:
+    """``rates`` with the ``trial`` whose words come nearest to each source's target."""
+    known = rates.withColumnRenamed("source", "of")
+    taken = [F.sum(F.col("size") * _copies(F.lit(t))).alias(f"taken_{t}") for t in range(TRIALS)]
+    nearest = F.array_min(F.array(*[
+        F.struct(F.abs(F.col(f"taken_{t}") - F.col("target")).alias("off"), F.lit(t).alias("trial"))
+        for t in range(TRIALS)]))["trial"]
+    return (measured.join(known, F.col("source").eqNullSafe(F.col("of")))
+            .groupBy("source", "source_size", "target", "rate").agg(*taken)
+            .select("source", "source_size", "target", "rate", nearest.alias("trial")))
 
 
 def mixed(docs: DataFrame, weights: Sequence[float], share: float = 1.0, max_rate: float = 2.0,

@@ -161,6 +161,18 @@ def test_mix_meets_its_targets(spark, docs, none):
     assert planned_copies(none, (1,)).count() == 0
 
 
+def test_mix_of_unequal_documents(spark):
+    # 40 documents of 1 to 2,600 words: single draws would leave a source far from its target.
+    uneven = spark.createDataFrame(
+        [(i, "w " * int(1.22 ** i), "ab"[i % 2], 0) for i in range(40)],
+        "doc_id bigint, text string, source string, size int")
+    plan = planned_copies(uneven, (2, 1), 1.2, 2.0)
+    for source, target, taken in (plan.selectExpr("row.source", "target", "size * copies AS taken")
+                                  .groupBy("source", "target").sum("taken").collect()):
+        assert taken == pytest.approx(target, rel=0.03), source
+    assert sorted(plan.collect()) == sorted(planned_copies(uneven, (2, 1), 1.2, 2.0).collect())
+
+
 def test_item_matcher_finds_every_window():
     random.seed(4)
     for _ in range(500):
@@ -203,6 +215,12 @@ def test_languages(spark, docs, none, data_root):
     assert {r.lang_pred for r in predict_languages(docs, learn_languages(none)).collect()} == {"und"}
 
 
+def test_repeated_rows_teach_a_language_once(spark):
+    rows = [(None, "the same words", "en")] * 50 + [(1, "autres mots", "fr"), (2, "no language", None)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert learn_languages(labelled) == (("en", ("same", "the", "words")), ("fr", ("autres", "mots")))
+
+
 def test_license_templates(spark, none):
     automaton = WordAutomaton((Template("t", "x", "free of [any {0-2}] charge"),))
     for text, match in (("free of charge", True), ("free of any charge", True), ("free charge", False),
