@@ -20,6 +20,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -51,13 +52,23 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+        # Whether small letters reach the model as they are, so that a word of them can skip the rest.
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.direct = (
+            (normal is None or normal.normalize_str(ascii_lowercase) == ascii_lowercase)
+            and split is not None
+            and split.pre_tokenize_str(ascii_lowercase) == [(ascii_lowercase, (0, len(ascii_lowercase)))])
 
     def __missing__(self, piece: bytes) -> bytes:
         # A single mark after a letter or digit is a token run of its own.
         if len(piece) > 1 and piece[-1:] in b".," and piece[-2:-1].isalnum():
             return self[piece[:-1]] + self[piece[-1:]]
-        encoded = self.tokenizer.encode(piece.decode("utf-8", "replace"), add_special_tokens=False)
-        ids = self[piece] = np.array(encoded.ids, "<u4").tobytes()
+        if self.direct and piece.isalpha() and piece.islower():
+            found = [token.id for token in self.model.tokenize(piece.decode())]
+        else:
+            found = self.tokenizer.encode(piece.decode("utf-8", "replace"), add_special_tokens=False).ids
+        ids = self[piece] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
     def of(self, text: bytes) -> bytes:
