@@ -1,10 +1,11 @@
 """Main text of web pages, by a vote of each host's pages.
 
-Pages of a host share a layout.  Every page scores its containers by the text
-in them that is not in links; the scores of a host's pages are added up by
-generalised path, the tags and classes from the body down without digits.  All
-pages of the host are then read by the winning path, and a page without such a
-container by its own best one.
+Pages of a host share a layout.  Every page votes for the smallest container that
+has its headline and nearly all of its text outside links, with the length of that
+text; the votes of a host's pages are added up by generalised path, the tags and
+classes from the body down without digits.  All pages of the host are then read by
+the winning path, and a page with much text elsewhere by its own container.  Pages
+that consist mostly of links are read as a whole.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -40,6 +42,8 @@ INLINE = frozenset(
 TEXT_TAGS = frozenset(
     "p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote figure figcaption table tbody thead tfoot "
     "tr td th caption hr address summary details".split())
+# Share of a page's text that its container has at least.
+NEARLY_ALL = 0.95
 # Start tags that end an open element of the listed kinds, up to the element in the second set.
 _PARTS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -149,34 +153,63 @@ def text_blocks(page: str) -> list[Block]:
             element = _child(element, tag, found[2])
 
 
-def _container(element: Element) -> Element:
-    if element.article:
-        return element.article
-    while element.tag in TEXT_TAGS and element.parent:
-        element = element.parent
-    return element
+def _containers(element: Element) -> Iterator[str]:
+    """Paths of the containers around an element, from the inside; an article is not divided."""
+    up = element.article or element
+    while up:
+        if up.tag not in TEXT_TAGS:
+            yield up.path
+        up = up.parent
+
+
+def _plain(block: Block) -> int:
+    return max(0, len(block.text) - 2 * block.linked)
+
 
+def _headline(blocks: list[Block]) -> Block | None:
+    """The first heading of the highest level that is no link, those in an article before others."""
+    headings = [b for b in blocks if re.fullmatch("h[1-6]", b.element.tag) and _plain(b)]
+    return min(headings, key=lambda b: (b.element.tag, b.element.article is None), default=None)
 
-def container_scores(blocks: list[Block]) -> dict[str, float]:
-    """Score of each container's generalised path; half of it also counts for the element around it."""
-    scores: dict[str, float] = defaultdict(float)
-    for block in blocks:
-        container, text = _container(block.element), len(block.text) - 2 * block.linked
-        scores[container.path] += text
-        if container.parent and container.parent.tag not in ("html", "body") and not block.element.article:
-            scores[container.parent.path] += text / 2
-    return {path: score for path, score in scores.items() if score > 0}
+
+def whole_containers(blocks: list[Block]) -> dict[str, int]:
+    """Text outside links in every container that has nearly all of the page's and its headline.
+
+    If articles have most of the text, only theirs counts.  A page that consists
+    mostly of links has no such container.
+    """
+    sizes = [(b, _plain(b)) for b in blocks]
+    total = sum(n for _, n in sizes)
+    if 2 * total < sum(len(b.text) for b in blocks):
+        return {}
+    marked = sum(n for b, n in sizes if b.element.article)
+    if 2 * marked >= total:
+        sizes, total = [(b, n) for b, n in sizes if b.element.article], marked
+    held: dict[Element, int] = defaultdict(int)
+    for block, n in sizes:
+        held[block.element.article or block.element] += n
+    scores: dict[str, int] = defaultdict(int)
+    for element, n in held.items():
+        for path in set(_containers(element)):
+            scores[path] += n
+    headline = _headline(blocks)
+    around = set(_containers(headline.element)) if headline else scores.keys()
+    return {p: n for p, n in scores.items() if n and n >= NEARLY_ALL * total and p in around}
+
+
+def own_container(blocks: list[Block]) -> tuple[str, int] | None:
+    """Path and text of the smallest container that has nearly all of the page's text."""
+    return max(whole_containers(blocks).items(), key=lambda c: (len(c[0]), c), default=None)
 
 
 def text_of(blocks: list[Block], path: str | None) -> str:
-    """Text of the blocks inside ``path``, or inside the page's best container if it has none there."""
-    def inside(path: str | None) -> list[str]:
-        return [b.text for b in blocks if path and f"{b.element.path}/".startswith(f"{path}/")]
+    """Text of the blocks inside ``path``, or inside the page's own container if much is outside.
 
-    texts = inside(path)
-    if not texts and (scores := container_scores(blocks)):
-        texts = inside(max(scores, key=lambda p: (scores[p], p)))
-    return "\n".join(texts)
+    Without any such container it is the text of all blocks.
+    """
+    if path not in whole_containers(blocks):
+        path = (own_container(blocks) or ("", 0))[0]
+    return "\n".join(b.text for b in blocks if f"{b.element.path}/".startswith(f"{path}/"))
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url",
@@ -193,19 +226,19 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
         F.lower(F.coalesce(F.regexp_extract(url, r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
         .alias("host"))
 
-    @F.arrow_udf("array<struct<path: string, score: double>>")
-    def scores(pages: pa.Array) -> pa.Array:
-        return pa.array([[{"path": p, "score": s} for p, s in container_scores(text_blocks(t)).items()]
-                         for t in pages.to_pylist()],
-                        pa.list_(pa.struct([("path", pa.string()), ("score", pa.float64())])))
+    @F.arrow_udf("path string, score bigint")
+    def vote(pages: pa.Array) -> pa.Array:
+        found = [own_container(text_blocks(t)) for t in pages.to_pylist()]
+        return pa.array([f and {"path": f[0], "score": f[1]} for f in found],
+                        pa.struct([("path", pa.string()), ("score", pa.int64())]))
 
     @F.arrow_udf("string")
     def text(pages: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array([text_of(text_blocks(t), p) for t, p in
                          zip(pages.to_pylist(), paths.to_pylist(), strict=True)], pa.string())
 
-    votes = (rows.select("host", F.inline(scores("html"))).groupBy("host", "path")
-             .agg(F.sum(F.round("score")).alias("score")))
+    votes = (rows.select("host", vote("html").alias("vote")).where("vote is not null")
+             .groupBy("host", "vote.path").agg(F.sum("vote.score").alias("score")))
     # One row per host, read back from a file: its size decides how it is joined.
     winners = saved(votes.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path")),
                     "host-paths")

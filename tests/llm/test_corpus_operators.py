@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from logweave.llm import corpus_jobs
 from logweave.llm.decontaminate import ItemMatcher, benchmark_matches, remove_benchmark_passages
 from logweave.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from logweave.llm.html_text import extract_main_text
+from logweave.llm.html_text import extract_main_text, own_container, text_blocks, text_of
 from logweave.llm.language import learn_languages, predict_languages
 from logweave.llm.licenses import Template, WordAutomaton, license_places
 from logweave.llm.line_dedup import without_frequent_lines
@@ -255,6 +255,25 @@ def test_main_text(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def main_text(page):
+    """Text of a page that is the only one of its host."""
+    blocks = text_blocks(page)
+    return text_of(blocks, (own_container(blocks) or (None,))[0])
+
+
+def test_main_text_is_whole():
+    long, short = "Some words of the story. " * 20, "The end of the story. " * 5
+    assert main_text(f"<body><div class=post><h1>Head</h1><div class=entry-content><p>{long}</div></div>"
+                     "<div class=made>Made by us</div>") == f"Head\n{long.strip()}"
+    assert main_text(f"<body><div class=all><div class=one><p>{long}</div><div class=two><p>{short}</div></div>"
+                     "<div class=made>Made by us</div>") == f"{long.strip()}\n{short.strip()}"
+    assert main_text("<body><div><ul><li><a href=/a>First page</a><li><a href=/b>Second page</a></ul></div>"
+                     ) == "First page\nSecond page"
+    # A page that has little text in its host's usual container.
+    blocks = text_blocks(f"<body><div class=usual>{short}</div><div class=other>{long}</div>")
+    assert text_of(blocks, "/html/body/div.usual") == f"{short.strip()}\n{long.strip()}"
+
+
 def test_archive_round_trip(spark):
     long = "é" * 700
     pages = spark.createDataFrame(
