@@ -24,15 +24,23 @@ from logweave.llm.shared import saved
 
 # Elements whose content is never part of the main text.
 DROPPED = frozenset(
-    "head script style noscript template nav footer aside form iframe object svg math canvas audio "
-    "video button select textarea dialog menu".split())
-# The same by word of a class, an id or a role.
-DROPPED_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies "
-    "consent notice notices alert popup modal overlay menu nav navbar navigation breadcrumb "
-    "breadcrumbs pagination pager sidebar aside widget footer comment comments disqus respond share "
-    "sharing social related recommended newsletter subscribe subscription signup login search "
-    "toolbar masthead skip contentinfo complementary".split())
+    "head script style noscript template iframe object svg math canvas audio video button select "
+    "textarea".split())
+# Elements that seldom are: they stay if they hold an article or most of the page's text.
+DOUBTFUL = frozenset("nav footer aside form dialog menu".split())
+# The same by a whole class, id or role, with "-" for "_" and without a number at its end.
+DOUBTFUL_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising ad-banner ad-container ad-slot ad-wrapper "
+    "adsbygoogle banner-ad sponsor sponsored promo banner cookie cookies cookie-banner cookie-bar "
+    "cookie-consent cookie-notice consent notice notices alert popup modal overlay menu main-menu nav "
+    "navbar nav-bar nav-links nav-menu navigation main-nav main-navigation site-nav site-navigation "
+    "post-navigation breadcrumb breadcrumbs pagination pager sidebar left-sidebar right-sidebar "
+    "sidebar-left sidebar-right aside widget widget-area footer-widgets footer page-footer site-footer "
+    "comment comments comment-body comment-form comment-list comment-respond comments-area disqus "
+    "disqus-thread respond share share-buttons sharing social social-links social-media social-share "
+    "related related-articles related-posts recommended newsletter newsletter-signup subscribe "
+    "subscription signup login login-form search search-form toolbar masthead skip skip-link "
+    "contentinfo complementary".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -52,8 +60,9 @@ _PARTS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
 _TAG = re.compile(
     r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)|</?([a-zA-Z][^\s/>]*)"""
     r"""((?:[^>"'=]++|=\s*+(?:"[^"]*"|'[^']*')?|["'])*+)>""", re.S)
-_NAMES = re.compile(r"""(?:^|[\s"'])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_ARTICLE = re.compile(r"<(?:article|main)[\s>]", re.I)
+_NO_DISPLAY = re.compile(r"(?:^|[\s;])display\s*:\s*none")
 
 
 @dataclass(eq=False, slots=True)
@@ -63,6 +72,8 @@ class Element:
     path: str
     dropped: bool
     article: Element | None
+    # The nearest element, from this one up, that is left out unless it holds the main text.
+    doubtful: Element | None = None
 
 
 @dataclass(slots=True)
@@ -73,28 +84,59 @@ class Block:
 
 
 def _child(parent: Element | None, tag: str, attributes: str) -> Element:
-    names = {k.lower(): v.strip("\"'").lower() for k, v in _NAMES.findall(attributes)}
+    values = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if attributes else {}
     article = parent.article if parent else None
-    words = set(re.split(r"[^a-z]+", " ".join(names.values())))
-    dropped = (tag in DROPPED or tag not in ("html", "body", "article", "main")
-               and bool(words & DROPPED_NAMES) or tag == "header" and article is None
-               or "header" in words and article is None and tag not in ("html", "body", "main")
-               or tag == "article" and "comment" in words or bool(_HIDDEN.search(attributes)))
-    classes = sorted({re.sub(r"\d+", "", c) for c in names.get("class", "").split()} - {""})
+    names = {re.sub(r"[-\d]+$", "", name.replace("_", "-"))
+             for key in ("class", "id", "role") for name in values.get(key, "").split()}
+    comment = tag == "article" and not names.isdisjoint(("comment", "comment-body"))
+    doubtful = (tag in DOUBTFUL or comment or "hidden" in values
+                or tag not in ("html", "body", "article", "main") and not names.isdisjoint(DOUBTFUL_NAMES)
+                or article is None and (tag == "header" or tag not in ("html", "body", "article", "main")
+                                        and not names.isdisjoint(("header", "site-header")))
+                or bool(_NO_DISPLAY.search(values.get("style", ""))))
+    classes = sorted({re.sub(r"\d+", "", c) for c in values.get("class", "").split()} - {""})
     element = Element(tag, parent, f"{parent.path if parent else ''}/{'.'.join([tag, *classes])}",
-                      dropped or bool(parent and parent.dropped), article)
-    if tag in ("article", "main") and (article is None or article.tag == "main"):
+                      tag in DROPPED or bool(parent and parent.dropped), article)
+    element.doubtful = element if doubtful else parent and parent.doubtful
+    if tag in ("article", "main") and not comment and (article is None or article.tag == "main"):
         element.article = element
     return element
 
 
+def _doubtful(element: Element | None) -> Iterator[Element]:
+    """All doubtful elements from ``element`` up."""
+    while element and (element := element.doubtful):
+        yield element
+        element = element.parent
+
+
 def text_blocks(page: str) -> list[Block]:
-    """Blocks of text of a page in order, menus and the like left out."""
+    """Blocks of text of a page in order, menus and the like left out.
+
+    An element that looks like a menu by its tag or names stays if it holds an
+    article, or if it has most of the text of a page without an article elsewhere.
+    """
+    blocks, skipped = _all_blocks(page)
+    if skipped > sum(len(b.text) for b in blocks):
+        blocks, _ = _all_blocks(page, skip_inline=False)
+    articles = {b.element.article for b in blocks if b.element.article}
+    main = {e for article in articles for e in _doubtful(article.parent)}
+    if all(article.doubtful for article in articles):
+        held: dict[Element, int] = defaultdict(int)
+        for block in blocks:
+            for element in _doubtful(block.element):
+                held[element] += len(block.text)
+        size = sum(len(b.text) for b in blocks)
+        main |= {e for e, n in held.items() if 2 * n > size}
+    return [b for b in blocks if main.issuperset(_doubtful(b.element))]
+
+
+def _all_blocks(page: str, skip_inline: bool = True) -> tuple[list[Block], int]:
+    """Blocks with those in doubtful elements, and the length of what was skipped within lines."""
     blocks: list[Block] = []
     pieces: list[str] = []
-    at, linked, link = 0, 0, 0
+    at, linked, link, skipped = 0, 0, 0, 0
     element = _child(None, "html", "")
-    inline: list[str] = []
 
     def flush() -> None:
         nonlocal linked
@@ -120,7 +162,7 @@ def text_blocks(page: str) -> list[Block]:
             linked += len(text) if link else 0
         if not found:
             flush()
-            return blocks
+            return blocks, skipped
         at = found.end()
         if not found[1]:
             continue
@@ -130,9 +172,13 @@ def text_blocks(page: str) -> list[Block]:
         if tag in INLINE:
             if tag == "br":
                 pieces.append(" ")
-            elif not closing and (_child(element, tag, found[2]).dropped and not element.dropped):
+            elif skip_inline and not closing and found[2] and not element.dropped and (
+                    inner := _child(element, tag, found[2])).doubtful is inner:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-                at = end.end() if end else at
+                if end and not _ARTICLE.search(page, at, end.start()):
+                    skipped += len(_TAG.sub("", page[at:end.start()]))
+                    at = end.end()
+                    link = 0 if tag == "a" else link
             continue
         flush()
         link = 0
@@ -237,7 +283,7 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
         return pa.array([text_of(text_blocks(t), p) for t, p in
                          zip(pages.to_pylist(), paths.to_pylist(), strict=True)], pa.string())
 
-    votes = (rows.select("host", vote("html").alias("vote")).where("vote is not null")
+    votes = (rows.select("host", vote("html").alias("vote"))
              .groupBy("host", "vote.path").agg(F.sum("vote.score").alias("score")))
     # One row per host, read back from a file: its size decides how it is joined.
     winners = saved(votes.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path")),

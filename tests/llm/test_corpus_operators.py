@@ -274,6 +274,21 @@ def test_main_text_is_whole():
     assert text_of(blocks, "/html/body/div.usual") == f"{short.strip()}\n{long.strip()}"
 
 
+def test_names_do_not_hide_the_main_text():
+    text = "Some words of the story. " * 5
+    whole = text.strip()
+    assert main_text(f"<body><div class='content-sidebar-wrap'><article><p>{text}</article></div>") == whole
+    assert main_text(f"<body><div class=sidebar><main><p>{text}</main></div><div class=sidebar>No</div>") == whole
+    assert main_text("<body>" + f"<div class='elementor-widget elementor-widget-text-editor'><p>{text}</div>" * 3
+                     ) == "\n".join([whole] * 3)
+    assert main_text(f"<body><form id=page><div class=widget><p>{text}</div><div class=ad>Buy</div></form>") == whole
+    assert main_text(f"<body><span class=notice>{text}</span><p>End") == f"{whole}\nEnd"
+    assert main_text(f"<body><div title='The hidden cost of tea'><p>{text}<a title='a hidden x' href=/>Tea</a></div>"
+                     "<div hidden>No</div><div style='color:red;display: none'>No</div>") == f"{text}Tea"
+    # Long comments and a long footer do not replace a short article.
+    assert main_text(f"<body><article>Short.</article><div id=comments>{text}</div><footer>{text}</footer>") == "Short."
+
+
 def test_archive_round_trip(spark):
     long = "é" * 700
     pages = spark.createDataFrame(
