@@ -23,13 +23,16 @@ from logweave.llm.words import alnum_text, alnum_words
 # Words of items that one automaton holds.  Larger benchmarks are matched in several blocks.
 BLOCK_WORDS = 500_000
 FOUND = ("n_words bigint, spans array<struct<start: int, stop: int>>, items array<string>, "
-         "rest string")
+         "rest string, complete array<struct<start: int, stop: int>>")
 
 
 class ItemMatcher:
-    """Finds windows of items: ``window`` words in a row, or a whole item that is shorter."""
+    """Finds windows of items: ``window`` words in a row, or a whole item that is shorter.
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
+    Complete items of fewer than ``min_span`` words are also listed on their own.
+    """
+
+    def __init__(self, items: list[tuple[str, list[bytes]]], window: int, min_span: int = 0):
         self.window = window
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for _, ws in items for w in ws}))}
         self.automaton = automaton = SuffixAutomaton()
@@ -48,21 +51,27 @@ class ItemMatcher:
                 while automaton.length[up] >= window and item not in self.items[up]:
                     self.items[up].add(item)
                     up = automaton.link[up]
-            if len(words) < window:
+            if len(words) < max(window, min_span):
                 self.short.setdefault(state, (len(words), set()))[1].add(item)
 
-    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
-        """Stretches of ``words`` within windows, in order and apart, and the items they are of."""
+    def find(self, words: list[bytes], complete: list[tuple[int, int]] | None = None
+             ) -> tuple[list[tuple[int, int]], set[str]]:
+        """Stretches of ``words`` within windows, in order and apart, and the items they are of.
+
+        The places of complete short items are added to ``complete``.
+        """
+        complete = [] if complete is None else complete
         ids = list(map(self.vocabulary.get, words))
         known = np.fromiter((i is not None for i in ids), bool, len(ids))
         turns = np.flatnonzero(np.diff(known, prepend=False, append=False)).reshape(-1, 2)
         spans: list[tuple[int, int]] = []
         items: set[str] = set()
         for start, stop in turns[turns[:, 1] - turns[:, 0] >= self.shortest].tolist():
-            self._run(ids, start, stop, spans, items)
+            self._run(ids, start, stop, spans, items, complete)
         return spans, items
 
-    def _run(self, ids: list, start: int, stop: int, spans: list, items: set) -> None:
+    def _run(self, ids: list, start: int, stop: int, spans: list, items: set,
+             complete: list) -> None:
         step, link, length = self.automaton.step, self.automaton.link, self.automaton.length
         window, short = self.window, self.short
         state = matched = 0
@@ -82,6 +91,7 @@ class ItemMatcher:
                 while up > 0:
                     if up in short and short[up][0] <= matched:
                         hit = max(hit, short[up][0])
+                        complete.append((i + 1 - short[up][0], i + 1))
                         items |= short[up][1]
                     up = link[up]
             if hit:
@@ -117,18 +127,23 @@ def _scan(matcher, min_span: int):
         for value, old in zip(texts, earlier, strict=True):
             value, old = value.as_py(), old.as_py()
             words = alnum_words(value or b"")
-            spans, found = matcher.value.find(words)
+            complete: list[tuple[int, int]] = []
+            spans, found = matcher.value.find(words, complete)
             if old:
+                complete += [(s["start"], s["stop"]) for s in old["complete"]]
                 spans = _union([*spans, *((s["start"], s["stop"]) for s in old["spans"])])
                 found |= set(old["items"])
-            long = [(a, b) for a, b in spans if b - a >= min_span]
+            complete = _union(complete)
+            cut = _union([*complete, *((a, b) for a, b in spans if b - a >= min_span)])
             rows.append({"n_words": len(words), "items": sorted(found),
-                         "rest": cut_spans(value, long) if long else None,
-                         "spans": [{"start": a, "stop": b} for a, b in spans]})
+                         "rest": cut_spans(value, cut) if cut else None,
+                         "spans": [{"start": a, "stop": b} for a, b in spans],
+                         "complete": [{"start": a, "stop": b} for a, b in complete]})
         return pa.array(rows, pa.struct([
             ("n_words", pa.int64()),
             ("spans", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
-            ("items", pa.list_(pa.string())), ("rest", pa.string())]))
+            ("items", pa.list_(pa.string())), ("rest", pa.string()),
+            ("complete", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))]))
 
     return scan
 
@@ -140,9 +155,11 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, text:
 
     ``found`` has ``n_words``, ``spans`` (word positions, from 0, of the
     stretches inside windows of items, ``stop`` not included), ``items`` (ids
-    as text, each once) and ``rest``, the text without stretches of at least
-    ``min_span`` words, which is null if it has none.  A window is ``window`` consecutive words of an item; an
-    item of fewer words, but not none, is one window.  Null texts have no words;
+    as text, each once), ``complete`` (places of whole items that are shorter than a
+    window or than ``min_span``) and ``rest``, the text without those items and
+    without stretches of at least ``min_span`` words, which is null if it has none.
+    A window is ``window`` consecutive words of an item; an item of fewer words,
+    but not none, is one window.  Null texts have no words;
     a null item id counts as the empty one; items may repeat.
     """
     context = docs.sparkSession.sparkContext
@@ -151,7 +168,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, text:
     for i, block in enumerate(_blocks(items, item_id, item_text, block_words)):
         if i:  # one automaton at a time in the workers' memory
             frame = saved(frame, "benchmark-matches")
-        frame = frame.select("row", _scan(context.broadcast(ItemMatcher(block, window)), min_span)(
+        frame = frame.select("row", _scan(context.broadcast(ItemMatcher(block, window, min_span)), min_span)(
             F.col("row")[text].cast("binary"), "found").alias("found"))
     return frame
 
@@ -183,7 +200,7 @@ def remove_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 1
 
     A document of which more than the share ``max_coverage`` of all words stands
     in items is dropped; from others, stretches of at least ``min_span`` words
-    are cut out.  Documents without such passages stay as they are.
+    and complete items of any length are cut out.  Documents without such passages stay as they are.
     """
     matches = benchmark_matches(docs, items, window, text, item_id, item_text, min_span)
     size = F.aggregate("found.spans", F.lit(0), lambda n, s: n + s["stop"] - s["start"])

@@ -205,6 +205,19 @@ def test_benchmark_passages_are_cut(spark, docs, none):
     assert benchmark_matches(none, items).count() == 0
 
 
+def test_complete_short_items_are_cut(spark):
+    items = spark.createDataFrame([("q1", "Who wrote it?"), ("q2", " ".join(f"w{i}" for i in range(12)))],
+                                  "item_id string, text string")
+    text = "Some words before. Who wrote it? And w3 w4 w5 w6 w7 w8 w9 w10 w11 and w0 w1 stay here after it."
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    assert remove_benchmark_passages(docs, items).first().text == text.replace("Who wrote it", "")
+    for block_words in (500_000, 1):
+        found = benchmark_matches(docs, items, 5, min_span=20, block_words=block_words).first().found
+        assert found.rest == text.replace("Who wrote it", "") and len(found.spans) == 2
+    whole = spark.createDataFrame([(1, "a b c d e f g h i j k l m n " + items.collect()[1].text)], docs.schema)
+    assert remove_benchmark_passages(whole, items, 5, 20).first().text == "a b c d e f g h i j k l m n "
+
+
 def test_languages(spark, docs, none, data_root):
     held_out = corpus_jobs.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
