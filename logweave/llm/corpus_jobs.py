@@ -121,8 +121,14 @@ def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFram
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without those that have no text in any language."""
-    return (predict_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """``docs`` without those that have no text in any language.
+
+    If no document is labelled with a language, all that have letters stay.
+    """
+    learned = learn_languages(docs)
+    if not learned:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return (predict_languages(docs, learned).where(F.col("lang_pred") != UNKNOWN)
             .select("row.*"))
 
 

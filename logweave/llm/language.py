@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from array import array
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -91,20 +92,35 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 32, max_bytes:
     """Distinct words of up to ``docs_per_language`` whole documents of each language.
 
     Documents are picked by a hash of their id and text among those of at most
-    ``max_bytes`` bytes; rows without text or language teach nothing.
+    ``max_bytes`` bytes.  A language that has less than twice that in them also
+    learns from pieces out of the middle of longer documents, an eighth of
+    ``max_bytes`` in characters each.  Rows without text or language teach nothing.
     """
+    piece = max(1, max_bytes // 8)
     rows = (labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-            .where("lang is not null and octet_length(text) between 1 and " + str(int(max_bytes)))
-            .withColumn("draw", F.xxhash64("id", "lang", "text")))
+            .where("lang is not null and octet_length(text) > 0")
+            .select("lang", F.xxhash64("id", "lang", "text").alias("draw"), "text",
+                    (F.octet_length("text") > max_bytes).alias("long")))
     # Spark keeps the first rows of each language in every task before it shuffles.
-    first = Window.partitionBy("lang").orderBy("draw")
-    picked = (rows.select("lang", "draw").withColumn("rank", F.row_number().over(first))
-              .where(F.col("rank") <= docs_per_language).select("lang", "draw").distinct())
+    first = Window.partitionBy("lang", "long").orderBy("draw")
+    picked = (rows.select("lang", "long", "draw").withColumn("rank", F.row_number().over(first))
+              .where(F.col("rank") <= docs_per_language).select("lang", "long", "draw").distinct())
     words: dict[str, set[str]] = {}
+    size: dict[str, int] = defaultdict(int)
     # Repeated rows share a draw; one of them is enough.
-    sample = rows.join(F.broadcast(picked), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
-    for name, value in sample.select("lang", "text").collect():
-        words.setdefault(name, set()).update(_LETTERS.findall(value.lower()))
+    middle = F.greatest(F.lit(1), F.floor((F.length("text") - piece) / 2).cast("int"))
+    sample = (rows.join(F.broadcast(picked), ["lang", "long", "draw"])
+              .select("lang", "long", "draw",
+                      F.when(F.col("long"), F.substring("text", middle, F.lit(piece))).otherwise(F.col("text"))
+                      .alias("text"))
+              .dropDuplicates(["lang", "long", "draw"]))
+    for name, long, _, value in sorted(sample.collect()):
+        if long and size[name] >= 2 * max_bytes:
+            continue
+        found = _LETTERS.findall(value.lower())
+        # The words at both ends of a piece may be cut.
+        words.setdefault(name, set()).update(found[1:-1] if long and len(found) > 2 else found)
+        size[name] += len(value.encode())
     return tuple((name, tuple(sorted(found))) for name, found in sorted(words.items()) if found)
 
 

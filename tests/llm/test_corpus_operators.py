@@ -218,6 +218,16 @@ def test_complete_short_items_are_cut(spark):
     assert remove_benchmark_passages(whole, items, 5, 20).first().text == "a b c d e f g h i j k l m n "
 
 
+def test_long_documents_teach_a_language(spark):
+    rows = [(1, "the short words of a text", "en"), (2, "les autres mots du livre " * 2000, "fr")]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    learned = learn_languages(labelled)
+    assert dict(learned)["fr"] == ("autres", "du", "les", "livre", "mots")
+    assert [r.lang_pred for r in predict_languages(labelled, learned).orderBy("row.doc_id").collect()] == ["en", "fr"]
+    unlabelled = spark.createDataFrame([(1, "words", None), (2, "12.", None), (3, None, None)], labelled.schema)
+    assert [r.doc_id for r in corpus_jobs.keep_known_languages(spark, unlabelled, "").collect()] == [1]
+
+
 def test_languages(spark, docs, none, data_root):
     held_out = corpus_jobs.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
