@@ -38,26 +38,68 @@ MENTIONS = (
     Template("cc by-nc mention", "cc-by-nc", "cc by nc"),
 )
 
-# Notices and license texts, as published by the licenses' authors.
+# Notices and complete license texts, as published by the licenses' authors.
 NOTICES = (
     Template("mit text", "mit", """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
-        to whom the Software is furnished to do so, subject to the following conditions"""),
+        to whom the Software is furnished to do so, subject to the following conditions:
+        The above copyright notice and this permission notice [(including the next paragraph)] shall
+        be included in all copies or substantial portions of the Software.
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+        BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+        NONINFRINGEMENT. IN NO EVENT SHALL {1-15} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+        WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION
+        WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE"""),
     Template("isc text", "isc", """
-        Permission to use, copy, modify, and/or distribute this software for any purpose with or
+        Permission to use, copy, modify, and[/or] distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
-        notice appear in all copies"""),
+        notice appear in all copies.
+        THE SOFTWARE IS PROVIDED "AS IS" AND {1-15} {1-1} ALL WARRANTIES WITH REGARD TO THIS
+        SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+        {1-15} BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+        WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+        NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+        PERFORMANCE OF THIS SOFTWARE"""),
     Template("bsd text", "bsd", """
         Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met"""),
+        permitted provided that the following conditions are met:
+        [1.] Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer.
+        [2.] Redistributions in binary form must reproduce the above copyright notice, this list of
+        conditions and the following disclaimer in the documentation and/or other materials provided
+        with the distribution.
+        [[3.] All advertising materials mentioning features or use of this software must display the
+        following acknowledgement: This product includes software developed by {1-25}.]
+        [[3.] [4.] Neither the name {1-16} nor the names of [its] [the] [any] [other] contributors may
+        be used to endorse or promote products derived from this software without specific prior
+        written permission.]
+        [[3.] [4.] The name of {1-15} may not be used to endorse or promote products derived from this
+        software without specific prior written permission.]
+        THIS SOFTWARE IS PROVIDED BY {1-20} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+        BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+        PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL {1-20} BE LIABLE FOR ANY DIRECT, INDIRECT,
+        INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+        PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+        INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+        LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+        THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE"""),
     Template("apache notice", "apache-2", """
         Licensed under the Apache License, Version 2.0 [(the "License"); you may not use {1-3} file
         except in compliance with the License]"""),
     Template("gpl notice", "gpl", """
-        under the terms of the GNU [{1-1}] General Public License [as published by the Free Software
+        under the terms of the GNU General Public License [as published by the Free Software
+        Foundation]"""),
+    Template("lgpl notice", "lgpl", """
+        under the terms of the GNU Lesser General Public License [as published by the Free Software
+        Foundation]"""),
+    Template("library gpl notice", "lgpl", """
+        under the terms of the GNU Library General Public License [as published by the Free Software
+        Foundation]"""),
+    Template("agpl notice", "agpl", """
+        under the terms of the GNU Affero General Public License [as published by the Free Software
         Foundation]"""),
     Template("gpl-3 mention", "gpl-3", "GNU General Public License[,] version 3"),
     Template("gpl-2 mention", "gpl-2", "GNU General Public License[,] version 2"),

@@ -17,13 +17,14 @@ from logweave.llm.decontaminate import ItemMatcher, benchmark_matches, remove_be
 from logweave.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from logweave.llm.html_text import extract_main_text, own_container, text_blocks, text_of
 from logweave.llm.language import learn_languages, predict_languages
-from logweave.llm.licenses import Template, WordAutomaton, license_places
+from logweave.llm.licenses import NOTICES, Template, WordAutomaton, license_places
 from logweave.llm.line_dedup import without_frequent_lines
 from logweave.llm.mixing import mixed, planned_copies
 from logweave.llm.simhash import keep_one_of_each, near_duplicates, trie_components
 from logweave.llm.token_store import read_document, read_token_digests, write_tokens
 from logweave.llm.warc import parse_record, read_frame, read_records, read_seek_table, write_bundles
 from logweave.llm.shared import open_input
+from logweave.llm.words import alnum_words
 
 # Made-up texts: shared lines, copies, near copies, empty and null ones, one of many words.
 LINE = "This very line stands in several documents.\n"
@@ -259,6 +260,24 @@ def test_license_templates(spark, none):
     assert license_places(none).count() == 0
 
 
+def test_licenses_need_their_whole_wording():
+    automaton = WordAutomaton(NOTICES)
+
+    def labels(text):
+        return {NOTICES[n].label for n, _, _ in automaton.find(alnum_words(text.encode()))}
+
+    texts = {t.label: re.sub(r"\{.*?\}", "Some Name", re.sub(r"[\[\]]", "", t.wording))
+             for t in NOTICES if t.name in ("mit text", "isc text")}
+    for label, text in texts.items():
+        assert labels(text) == {label} and labels(text[:len(text) // 2]) == set()
+    assert labels(texts["mit"].replace("THE SOFTWARE IS", "The Software shall be used for Good, not Evil. "
+                                       "THE SOFTWARE IS")) == set()
+    assert labels("Redistribution and use in source and binary forms, with or without modification, are "
+                  "permitted provided that the following conditions are met:") == set()
+    for kind, label in (("", "gpl"), ("Lesser", "lgpl"), ("Library", "lgpl"), ("Affero", "agpl")):
+        assert labels(f"under the terms of the GNU {kind} General Public License") == {label}
+
+
 # Pages made up for the tests.
 PAGE = ("<html><head><title>t</title></head><body><nav><a href=/>Home</a></nav><div class='content-{n}'>"
         "<h1>Head {n}</h1><p>Some  text &amp;\n more<br>of <b>it</b> {n}.<p>Second &lt;one&gt;"
