@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from logweave.llm.decontaminate import benchmark_matches, remove_benchmark_passages
 from logweave.llm.exact_dedup import exact_duplicates
 from logweave.llm.html_text import extract_main_text
+from logweave.llm.jaccard_join import jaccard_groups
 from logweave.llm.language import UNKNOWN, learn_languages, predict_languages
 from logweave.llm.licenses import MENTIONS, license_places
 from logweave.llm.line_dedup import without_frequent_lines
 from logweave.llm.mixing import mixed, planned_copies
+from logweave.llm.resampling import importance_ranks
 from logweave.llm.simhash import keep_one_of_each, near_duplicates
 from logweave.llm.token_store import read_token_digests, write_tokens
+from logweave.llm.vector_codes import encode_vectors, with_label_errors
 from logweave.llm.warc import read_records, write_bundles
 from logweave.sources.tables import read_table
 
@@ -120,6 +123,25 @@ def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFram
                     F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")))
 
 
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the error of each and of its label."""
+    found = encode_vectors(read_table(spark, folder, "embeddings"))
+    return with_label_errors(found.codes).select(
+        "vec_id", "code", "error", "label_error", F.lit(found.digest()).alias("codebooks_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their runs of five words."""
+    return jaccard_groups(read_table(spark, folder, "documents"), shingle_words=5, percent=80)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and rank of every document in a draw of a tenth that resembles the benchmark's wording."""
+    ranks = importance_ranks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"),
+                             share=0.1, keep=["doc_id"])
+    return ranks.select("row.doc_id", "n_features", "weight", "score", "rank")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those that have no text in any language.
 

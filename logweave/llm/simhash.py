@@ -19,14 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweave.llm.components import connected_components
 from logweave.llm.shared import saved
-from logweave.llm.words import spaced_words
+from logweave.llm.words import shingle_hashes
 
 SEED = 42
 BITS = 64
@@ -41,16 +40,8 @@ LEAF_PAIRS = 64
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """SimHash of a text; 0 if it has no words."""
-    words = spaced_words(text)
-    if not words:
-        return 0
-    joined = b" ".join(words)
-    n = max(1, len(words) - shingle_words + 1)
-    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
-    starts = np.concatenate(([0], spaces[:n - 1] + 1)).tolist()
-    ends = np.concatenate((spaces[shingle_words - 1:], [len(joined)])).tolist()
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[i:j], SEED) for i, j in zip(starts, ends, strict=True)], "<u8")
+    hashes = shingle_hashes(text, shingle_words, SEED)
+    n = len(hashes)
     ones = np.zeros(BITS, np.int64)
     for i in range(0, n, 1 << 20):  # keeps the unpacked bits of a very long text small
         ones += np.unpackbits(hashes[i:i + (1 << 20)].view(np.uint8).reshape(-1, 8), axis=1,

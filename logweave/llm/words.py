@@ -5,6 +5,9 @@ All functions lower-case A-Z only and leave other letters as they are.
 
 from __future__ import annotations
 
+import numpy as np
+import xxhash
+
 _ALNUM = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
     for b in range(256))
@@ -30,3 +33,20 @@ def letter_words(text: bytes) -> list[bytes]:
 def spaced_words(text: bytes) -> list[bytes]:
     """Runs of anything but ASCII white space."""
     return text.lower().split()
+
+
+def shingle_hashes(text: bytes, size: int, seed: int) -> np.ndarray:
+    """XXH64 of every run of ``size`` spaced words, joined by single spaces.
+
+    A text of fewer words, but not none, is one run.
+    """
+    words = spaced_words(text)
+    if not words:
+        return np.empty(0, "<u8")
+    joined = b" ".join(words)
+    n = max(1, len(words) - size + 1)
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+    starts = np.concatenate(([0], spaces[:n - 1] + 1)).tolist()
+    ends = np.concatenate((spaces[size - 1:], [len(joined)])).tolist()
+    digest = xxhash.xxh64_intdigest
+    return np.array([digest(joined[i:j], seed) for i, j in zip(starts, ends, strict=True)], "<u8")
