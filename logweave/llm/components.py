@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _signature(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        # Written first, so that a node with very many neighbours can be split when they are joined.
+        lowest = saved(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "lowest-neighbours")
         large = star(both.where("b > a").join(lowest, "a")
                      .select(F.col("b").alias("a"), F.col("low").alias("b")))
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))

@@ -143,33 +143,49 @@ def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without those that have no text in any language.
+    """``docs`` without those that have no text in any language; ``lang`` is filled in where it is null.
 
-    If no document is labelled with a language, all that have letters stay.
+    If no document is labelled with a language, all that have letters stay and
+    ``lang`` stays null.  Repeated rows stay or go together, and ties go to the
+    first language by name.
     """
     learned = learn_languages(docs)
     if not learned:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return (predict_languages(docs, learned).where(F.col("lang_pred") != UNKNOWN)
-            .select("row.*"))
+    known = predict_languages(docs, learned).where(F.col("lang_pred") != UNKNOWN)
+    return known.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates."""
+    """``docs`` with one document of each group of near duplicates: that with the smallest id.
+
+    Texts that are null or have no words are one group.  Rows with equal ids are one document.
+    """
     return keep_one_of_each(docs, SHINGLE_WORDS, MAX_BITS)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without passages of the benchmark; ``n_chars`` follows the text."""
+    """``docs`` without passages of the benchmark; ``n_chars`` follows the text.
+
+    Null and empty texts stay as they are, and repeated rows are treated alike.
+    """
     clean = remove_benchmark_passages(docs, read_table(spark, folder, "benchmark"), WINDOW)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` repeated so that the sources reach their weights."""
+    """``docs`` repeated so that the sources reach their weights.
+
+    Null is a source of its own.  Documents without words stay or go like others,
+    but do not count; repeated rows are taken equally often.
+    """
     return mixed(docs, WEIGHTS, SHARE, MAX_RATE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token store of ``docs``; returns each document's place in it."""
+    """Token store of ``docs``; returns each document's place in it.
+
+    A null text is stored as empty.  Repeated rows are stored as often as they
+    occur, and rows with equal ids in order of a hash of their text.
+    """
     return token_digests(docs)

@@ -64,5 +64,6 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with all columns, without the rows whose text a larger id repeats."""
     kept = (exact_duplicates(docs, doc_id, text).where("kept")
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return docs.join(kept, docs[doc_id].eqNullSafe(kept["_kept"]), "left_semi")
+            .select(F.col("doc_id").alias("_kept"), F.col("text_sha256").alias("_text")).distinct())
+    own = F.sha2(F.coalesce(docs[text].cast("binary"), F.lit(b"")), 256)
+    return docs.join(kept, docs[doc_id].eqNullSafe(kept["_kept"]) & (own == kept["_text"]), "left_semi")

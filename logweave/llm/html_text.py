@@ -50,8 +50,12 @@ INLINE = frozenset(
 TEXT_TAGS = frozenset(
     "p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote figure figcaption table tbody thead tfoot "
     "tr td th caption hr address summary details".split())
+# Elements whose text belongs to the page's main text even outside its container.
+PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 # Share of a page's text that its container has at least.
 NEARLY_ALL = 0.95
+# Elements nested deeper become siblings, as in browsers, which keeps broken pages cheap.
+MAX_DEPTH = 256
 # Start tags that end an open element of the listed kinds, up to the element in the second set.
 _PARTS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -74,6 +78,7 @@ class Element:
     article: Element | None
     # The nearest element, from this one up, that is left out unless it holds the main text.
     doubtful: Element | None = None
+    depth: int = 0
 
 
 @dataclass(slots=True)
@@ -84,6 +89,8 @@ class Block:
 
 
 def _child(parent: Element | None, tag: str, attributes: str) -> Element:
+    while parent and parent.depth >= MAX_DEPTH:
+        parent = parent.parent
     values = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if attributes else {}
     article = parent.article if parent else None
     names = {re.sub(r"[-\d]+$", "", name.replace("_", "-"))
@@ -98,6 +105,7 @@ def _child(parent: Element | None, tag: str, attributes: str) -> Element:
     element = Element(tag, parent, f"{parent.path if parent else ''}/{'.'.join([tag, *classes])}",
                       tag in DROPPED or bool(parent and parent.dropped), article)
     element.doubtful = element if doubtful else parent and parent.doubtful
+    element.depth = parent.depth + 1 if parent else 0
     if tag in ("article", "main") and not comment and (article is None or article.tag == "main"):
         element.article = element
     return element
@@ -251,11 +259,14 @@ def own_container(blocks: list[Block]) -> tuple[str, int] | None:
 def text_of(blocks: list[Block], path: str | None) -> str:
     """Text of the blocks inside ``path``, or inside the page's own container if much is outside.
 
-    Without any such container it is the text of all blocks.
+    Without any such container it is the text of all blocks.  On pages without an
+    article, paragraphs and headings outside the container stay as well.
     """
     if path not in whole_containers(blocks):
         path = (own_container(blocks) or ("", 0))[0]
-    return "\n".join(b.text for b in blocks if f"{b.element.path}/".startswith(f"{path}/"))
+    marked = any(b.element.article for b in blocks)
+    return "\n".join(b.text for b in blocks if f"{b.element.path}/".startswith(f"{path}/")
+                     or not marked and b.element.tag in PROSE_TAGS and 2 * b.linked < len(b.text))
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url",

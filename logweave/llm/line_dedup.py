@@ -49,9 +49,10 @@ def without_frequent_lines(docs: DataFrame, min_chars: int = 20, min_docs: int =
         .where(F.length("key") >= min_chars)
         .select("doc_id", "tie", "pos", F.xxhash64(key).alias("h1"),
                 F.xxhash64(F.lit(1), key).alias("h2")), "line-hashes")
-    frequent = (lines.groupBy("h1", "h2")
+    # Written first, so that a line that very many documents hold can be split when they are joined.
+    frequent = saved(lines.groupBy("h1", "h2")
                 .agg(F.count_distinct(F.struct("doc_id")).alias("n"), F.max("doc_id").alias("keeper"))
-                .where(F.col("n") >= min_docs).select("h1", "h2", "keeper"))
+                .where(F.col("n") >= min_docs).select("h1", "h2", "keeper"), "frequent-lines")
     dropped = (lines.join(frequent, ["h1", "h2"])
                .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
                .groupBy(F.col("doc_id").alias("of"), F.col("tie").alias("of_tie"))

@@ -202,7 +202,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, doc_id:
                .join(roots, F.col("fp") == F.col("node"), "left")
                .select("fp", "least", F.coalesce("root", "fp").alias("root")))
     lowest = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    classes = classes.join(lowest, "root").select("fp", "component_id")
+    # Written first, so that a fingerprint that very many documents have can be split when they are joined.
+    classes = saved(classes.join(lowest, "root").select("fp", "component_id"), "fingerprint-classes")
     return fps.join(classes, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 

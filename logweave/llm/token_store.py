@@ -20,7 +20,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from string import ascii_lowercase
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -38,45 +38,60 @@ MAGIC = b"TOKSHRD1"
 HEAD = len(MAGIC) + 32
 # Bytes read at once from a shard.
 READ_BYTES = 8 << 20
-# Words whose ids a worker remembers at once.
-REMEMBERED_WORDS = 700_000
+# Pieces whose ids a worker remembers at once, and the longest of them in bytes.
+REMEMBERED_PIECES = 500_000
+LONG_PIECE = 64
 
 
-class WordIds(dict):
-    """Ids, as bytes, of the pieces of text between white space.
+class TextIds(dict):
+    """Ids, as bytes, of texts; it remembers those of the pieces between white space.
 
-    The tokenizer never joins characters across white space, so the ids of a
-    text are those of its pieces in order.  Pieces recur, and encoding is far
-    slower than a look-up.
+    Pieces recur, and encoding is far slower than a look-up.  This needs a
+    tokenizer that never joins characters across white space and leaves none in
+    its tokens, so that the ids of a text are those of its pieces in order.
+    Others, and texts with special tokens, are encoded whole.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
-        # Whether small letters reach the model as they are, so that a word of them can skip the rest.
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        self.direct = (
-            (normal is None or normal.normalize_str(ascii_lowercase) == ascii_lowercase)
-            and split is not None
-            and split.pre_tokenize_str(ascii_lowercase) == [(ascii_lowercase, (0, len(ascii_lowercase)))])
+        normal = normal.normalize_str if normal else str
+        split = split.pre_tokenize_str if split else lambda text: [(text, (0, len(text)))]
+        sample = "ab  Cd\té1 \n x"
+        self.by_piece = (normal(" a b ").strip() == "a b" and not any(
+            c.isspace() for _, (a, b) in split(sample) for c in sample[a:b]))
+        self.lower = normal(ascii_uppercase) == ascii_lowercase
+        # Whether a word of small letters reaches the model as it is, and a mark after it is split off.
+        self.direct = (normal(ascii_lowercase) == ascii_lowercase
+                       and split(ascii_lowercase) == [(ascii_lowercase, (0, len(ascii_lowercase)))])
+        self.marks = b"".join(m for m in (b".", b",") if all(
+            [x for x, _ in split(word + m.decode())] == [*(x for x, _ in split(word)), m.decode()]
+            for word in ("ab", "a1")))
 
     def __missing__(self, piece: bytes) -> bytes:
-        # A single mark after a letter or digit is a token run of its own.
-        if len(piece) > 1 and piece[-1:] in b".," and piece[-2:-1].isalnum():
+        if len(piece) > 1 and piece[-1] in self.marks and piece[-2:-1].isalnum():
             return self[piece[:-1]] + self[piece[-1:]]
         if self.direct and piece.isalpha() and piece.islower():
             found = [token.id for token in self.model.tokenize(piece.decode())]
+            ids = struct.pack(f"<{len(found)}I", *found)
         else:
-            found = self.tokenizer.encode(piece.decode("utf-8", "replace"), add_special_tokens=False).ids
-        ids = self[piece] = struct.pack(f"<{len(found)}I", *found)
+            ids = self._encoded(piece)
+        if len(piece) <= LONG_PIECE:
+            self[piece] = ids
         return ids
 
+    def _encoded(self, text: bytes) -> bytes:
+        found = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
+
     def of(self, text: bytes) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_PIECES:
             self.clear()
-        # Special tokens are written in lower case and count only as written.
-        pieces = text.split() if b"<|" in text else text.lower().split()
-        return b"".join(map(self.__getitem__, pieces))
+        if not self.by_piece or any(token in text for token in self.special):
+            return self._encoded(text)
+        return b"".join(map(self.__getitem__, (text.lower() if self.lower else text).split()))
 
 
 @dataclass(frozen=True)
@@ -92,7 +107,7 @@ def _ids_column(docs: DataFrame, text: str, tokenizer, end_id: int):
 
     @F.arrow_udf(T.BinaryType())
     def ids(texts: pa.Array) -> pa.Array:
-        known = kept_by_worker(WordIds, tokenizer.value)
+        known = kept_by_worker(TextIds, tokenizer.value)
         return pa.array([known.of(t or b"") + end for t in texts.to_pylist()], pa.binary())
 
     return ids(F.col(text).cast("binary"))
@@ -133,7 +148,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int = 1, folder:
     end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = kept_by_worker(WordIds, tokenizer.value)
+        known = kept_by_worker(TextIds, tokenizer.value)
         pack = zstandard.ZstdCompressor(
             level=3, dict_data=zstandard.ZstdCompressionDict(shared.value)).compress
         path, out, at = "", None, HEAD

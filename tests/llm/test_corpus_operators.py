@@ -1,9 +1,11 @@
 """Corpus operators against plain-Python versions, on small rows with odd ones among them."""
 
 import hashlib
+import json
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -12,7 +14,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from logweave.llm import corpus_jobs
+from logweave.llm import corpus_jobs, language
 from logweave.llm.decontaminate import ItemMatcher, benchmark_matches, remove_benchmark_passages
 from logweave.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from logweave.llm.html_text import extract_main_text, own_container, text_blocks, text_of
@@ -21,7 +23,7 @@ from logweave.llm.licenses import NOTICES, Template, WordAutomaton, license_plac
 from logweave.llm.line_dedup import without_frequent_lines
 from logweave.llm.mixing import mixed, planned_copies
 from logweave.llm.simhash import keep_one_of_each, near_duplicates, trie_components
-from logweave.llm.token_store import read_document, read_token_digests, write_tokens
+from logweave.llm.token_store import TextIds, read_document, read_token_digests, write_tokens
 from logweave.llm.warc import parse_record, read_frame, read_records, read_seek_table, write_bundles
 from logweave.llm.shared import open_input
 from logweave.llm.words import alnum_words
@@ -72,6 +74,12 @@ def test_exact_duplicates(docs, none, rows):
     assert exact_duplicates(none).count() == 0
 
 
+def test_repeated_ids_do_not_keep_other_texts(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "a"), (1, "b"), (None, "b"), (None, None), (3, "")], "doc_id int, text string")
+    kept = {(r.doc_id, r.text) for r in drop_exact_duplicates(docs).collect()}
+    assert kept == {(2, "a"), (1, "b"), (3, "")}
+
+
 def test_trie_components_match_all_pairs():
     rng = np.random.default_rng(3)
     for _ in range(20):
@@ -127,6 +135,22 @@ def test_token_store_round_trip(spark, docs, none, rows):
     assert read_token_digests(spark, write_tokens(none, file)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_are_those_of_the_tokenizer(name):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        plain = Tokenizer.from_str(made := f.read())
+    cased = json.loads(made)
+    cased["normalizer"] = None
+    cased["pre_tokenizer"] = {"type": "WhitespaceSplit"}
+    texts = ["Paris, in the 19th century.  It's late", "x\ty\r\n z ", "<|endoftext|> a", "É é\u00a0½ 1.5, a1,", "." * 99,
+             "a" * 300 + " b", "", " lead", "AB.ab. Ab,", "日本 語"]
+    for tokenizer in (plain, Tokenizer.from_str(json.dumps(cased))):
+        ids = TextIds(tokenizer.to_str())
+        for text in texts * 2:
+            assert np.frombuffer(ids.of(text.encode()), "<u4").tolist() == tokenizer.encode(
+                text, add_special_tokens=False).ids, text
+
+
 def test_lines_that_documents_share(docs, none, rows):
     def key(line):
         return lower(line.strip(" \t\n\x0b\x0c\r"))
@@ -223,7 +247,7 @@ def test_long_documents_teach_a_language(spark):
     rows = [(1, "the short words of a text", "en"), (2, "les autres mots du livre " * 2000, "fr")]
     labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     learned = learn_languages(labelled)
-    assert dict(learned)["fr"] == ("autres", "du", "les", "livre", "mots")
+    assert b" les autres mots du livre les autres" in dict(learned)["fr"] and len(dict(learned)["fr"]) > 900
     assert [r.lang_pred for r in predict_languages(labelled, learned).orderBy("row.doc_id").collect()] == ["en", "fr"]
     unlabelled = spark.createDataFrame([(1, "words", None), (2, "12.", None), (3, None, None)], labelled.schema)
     assert [r.doc_id for r in corpus_jobs.keep_known_languages(spark, unlabelled, "").collect()] == [1]
@@ -242,7 +266,32 @@ def test_languages(spark, docs, none, data_root):
 def test_repeated_rows_teach_a_language_once(spark):
     rows = [(None, "the same words", "en")] * 50 + [(1, "autres mots", "fr"), (2, "no language", None)]
     labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
-    assert learn_languages(labelled) == (("en", ("same", "the", "words")), ("fr", ("autres", "mots")))
+    assert learn_languages(labelled) == (("en", b" the same words "), ("fr", b" autres mots "))
+
+
+def test_languages_parse_running_text(monkeypatch):
+    monkeypatch.setattr(language, "STRETCH_BYTES", 7)
+    draw = random.Random(1)
+    for _ in range(60):
+        known = [bytes(draw.choices(b"abc d", k=draw.randint(2, 40))) for _ in range(3)]
+        texts = [bytes(draw.choices(b"abc dz", k=draw.randint(1, 30))) for _ in range(6)]
+        found = language.make_parser(tuple((str(i), k) for i, k in enumerate(known))).phrases(texts)
+        for text, row in zip(texts, found.tolist(), strict=True):
+            for language_text, count in zip(known, row, strict=True):
+                n = 0
+                for part in (text[i:i + 7] for i in range(0, len(text), 7)):
+                    while part:  # cut off the longest phrase that occurs, or one unknown byte
+                        part = part[max([1, *(j for j in range(1, len(part) + 1) if part[:j] in language_text)]):]
+                        n += 1
+                assert count == n
+
+
+def test_ties_and_texts_without_letters(spark):
+    rows = [(i, t) for i, t in enumerate(["½ ² 3", "…", "١٢", "same words", "é", "x"])]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    learned = (("aa", b" same words "), ("bb", b" same words "))
+    found = [tuple(r) for r in predict_languages(docs, learned).orderBy("row.doc_id").select("lang_pred", "score").collect()]
+    assert found == [("und", 0.0)] * 3 + [("aa", 0.5)] * 3
 
 
 def test_license_templates(spark, none):
@@ -316,6 +365,19 @@ def test_main_text_is_whole():
     assert text_of(blocks, "/html/body/div.usual") == f"{short.strip()}\n{long.strip()}"
 
 
+def test_text_outside_the_container_stays():
+    long = "Some words of the story. " * 30
+    assert main_text(f"<body><p>A short lead.</p><div class=content><p>{long}</div><div class=made>Made by us</div>"
+                     ) == f"A short lead.\n{long.strip()}"
+
+
+def test_broken_pages_are_cheap():
+    for page in ("<div>" * 30_000 + "text", "<b><p><div class='a b'>" * 10_000 + "text"):
+        start = time.process_time()
+        assert main_text(page) == "text"
+        assert time.process_time() - start < 20
+
+
 def test_names_do_not_hide_the_main_text():
     text = "Some words of the story. " * 5
     whole = text.strip()
