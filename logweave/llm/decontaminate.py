@@ -145,7 +145,8 @@ def _scan(matcher, min_span: int):
             ("items", pa.list_(pa.string())), ("rest", pa.string()),
             ("complete", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))]))
 
-    return scan
+    # Otherwise Spark would run a filter on what was found before the rest, and scan twice.
+    return scan.asNondeterministic()
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text",

@@ -197,6 +197,8 @@ def predict_languages(docs: DataFrame, learned: tuple, text: str = "text") -> Da
                 scores[judged] = rival / (rival + low)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
+    # Otherwise Spark would run a filter on the language before the rest, and predict twice.
+    predict = predict.asNondeterministic()
     return (docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
                         predict(docs[text]).alias("found"))
             .select("row", F.col("found.lang").alias("lang_pred"), "found.score"))
