@@ -2,10 +2,10 @@
 
 from logweave.sinks.text import escape_line, unescape_line, write_lines, read_written_lines
 from logweave.sinks.log import append_messages, kafka_write_options, read_log, to_kafka_frame
-from logweave.sinks.tables import overwrite_batches, write_once
+from logweave.sinks.tables import merge_batch, read_batches, read_merged, write_once
 
 __all__ = [
     "escape_line", "unescape_line", "write_lines", "read_written_lines",
     "append_messages", "kafka_write_options", "read_log", "to_kafka_frame",
-    "overwrite_batches", "write_once",
+    "merge_batch", "read_batches", "read_merged", "write_once",
 ]

@@ -12,16 +12,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.layouts import RANGE_RULE, pair_line, range_line, record_text, show_null
 from logweave.functions.text import decode_utf8
 from logweave.operators.offsets import BATCH_PARTITION
 from logweave.operators.records import record_columns
-from logweave.sinks.tables import write_once
+from logweave.sinks.files import list_names
+from logweave.sinks.tables import committed_folders, read_batches, write_once
 from logweave.sinks.text import escape_line, read_written_lines
-from logweave.streaming.consume import drain, partition_calls, path_exists, run_until_drained
+from logweave.streaming.consume import (
+    ProgressLog, drain, drain_whole_batches, partition_calls, run_until_drained,
+)
 
 RECEIVED_COLUMNS = ["batch_id", "topic", "partition", "offset", "key", "value"]
 
@@ -56,88 +59,74 @@ def print_values(stream: DataFrame, sink: str, checkpoint: str,
         F.col("line").alias("value"))
 
 
-def _epoch_path(folder: str, epoch: int) -> str:
-    """Folder of one micro-batch's output; a retry of the batch replaces it."""
-    return f"{folder.rstrip('/')}/epoch={epoch}"
-
-
 def _new_run(out: str, name: str) -> str:
     """A folder for what one run makes of all committed output."""
     return f"{out.rstrip('/')}/{name}/run={uuid.uuid4().hex[:12]}"
 
 
+TAGGED = ("batch_id bigint, topic string, partition int, offset bigint, key string, value string, "
+          "from_offset bigint, until_offset bigint")
+RANGES = "batch_id bigint, topic string, partition int, from_offset bigint, until_offset bigint"
+POSITIONS = "topic string, partition int, next_offset bigint"
+
+
 def tag_with_ranges(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Tag each received record with its own partition's range in its batch.
 
-    Micro-batches write their decoded rows to ``out/received`` as they come,
-    without a shuffle; Spark commits their offsets after that.  A landed batch
-    may span several micro-batches, so ranges are taken from the committed rows
-    when the stream is drained: copies are dropped, and every record gets the
-    smallest offset and the largest offset + 1 of its (batch_id, topic,
-    partition).  Each run writes the tagged records to a new folder in
-    ``out/records`` and the report, a range line under a rule of dashes per
-    range and the four-line text per record, to one in ``out/report``.
+    A range goes from the smallest offset of a (batch_id, topic, partition) to
+    its largest + 1.  As soon as a batch is complete its records are written,
+    copies dropped, then its report (a range line under a rule of dashes per
+    range and the four-line text per record), and after both its positions.
+    A batch that is retried after a crash replaces what it wrote.
     """
     spark = stream.sparkSession
 
-    def handler(batch: DataFrame, epoch: int) -> None:
-        write_once(decoded(batch.select(*RECEIVED_COLUMNS)), epoch, f"{out}/received")
+    def handler(rows: DataFrame, number: int) -> None:
+        # One row per partition that the batch has records of.
+        ranges = rows.groupBy(*BATCH_PARTITION).agg(
+            F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")).collect()
+        if not ranges:
+            return
+        ranges = spark.createDataFrame(ranges, RANGES)
+        write_once(rows.dropDuplicates([*BATCH_PARTITION, "offset"]).join(F.broadcast(ranges), BATCH_PARTITION)
+                   .select(*BATCH_PARTITION, "offset", "key", "value", "from_offset", "until_offset"),
+                   number, f"{out}/records")
+        lines = read_batches(spark, f"{out}/records", TAGGED, [number]).select(
+            F.explode(F.array_compact(_report(F.col("offset") == F.col("from_offset")))).alias("line"))
+        lines.select(escape_line("line").alias("value")).write.mode("overwrite").text(f"{out}/report/batch={number}")
+        write_once(ranges.groupBy("topic", "partition").agg(F.max("until_offset").alias("next_offset")).coalesce(1),
+                   number, f"{out}/positions")
 
-    drain(stream, handler, checkpoint)
-    received = _read_received(spark, out, decoded_schema(stream))
-    committed = _new_run(out, "ranges")
-    (received.groupBy(*BATCH_PARTITION).agg(
-        F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
-     .write.parquet(committed))
-    ranges = spark.read.parquet(committed)
-    path = _new_run(out, "records")
-    (received.dropDuplicates([*BATCH_PARTITION, "offset"]).join(ranges, BATCH_PARTITION)
-     .select(*BATCH_PARTITION, "offset", "key", "value", "from_offset", "until_offset")
-     .write.parquet(path))
-    tagged = spark.read.parquet(path)
-    # The record holding a range's first offset also carries the range line.
-    range_block = F.when(
-        F.col("offset") == F.col("from_offset"),
-        F.concat_ws("\n", F.lit(RANGE_RULE),
-                    range_line("topic", "partition", "from_offset", "until_offset")))
-    text = record_text(show_null("key"), show_null("value"), "partition", "offset")
-    (tagged.select(F.explode(F.array_compact(F.array(range_block, text))).alias("t"))
-     .select(escape_line("t").alias("value")).write.text(_new_run(out, "report")))
-    return tagged
+    drain_whole_batches(decoded(stream.select(*RECEIVED_COLUMNS)), handler, out, checkpoint)
+    return read_batches(spark, f"{out}/records", TAGGED)
 
 
-def _read_received(spark, out: str, schema) -> DataFrame:
-    path = f"{out}/received"
-    return (spark.read.schema(schema).parquet(path).select(*RECEIVED_COLUMNS)
-            if path_exists(spark, path) else spark.createDataFrame([], schema))
+def _report(first_of_range: Column) -> Column:
+    """A record's text; the record that holds a range's first offset also carries the range line."""
+    range_block = F.when(first_of_range, F.concat_ws(
+        "\n", F.lit(RANGE_RULE), range_line("topic", "partition", "from_offset", "until_offset")))
+    return F.array(range_block, record_text(show_null("key"), show_null("value"), "partition", "offset"))
 
 
-def committed_positions(spark, out: str) -> DataFrame:
-    """Positions after ``tag_with_ranges``, from the ranges it has stored."""
-    return (spark.read.parquet(f"{out}/ranges")
-            .groupBy("topic", "partition").agg(F.max("until_offset").alias("next_offset")))
+def committed_positions(spark: SparkSession, out: str) -> DataFrame:
+    """Positions after the last batch that ``tag_with_ranges`` has finished."""
+    return (read_batches(spark, f"{out}/positions", POSITIONS)
+            .groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")))
 
 
 def record_batches(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Write every received row (decoded) per micro-batch; return what this run got.
 
-    Rows are stored under ``out`` partitioned by the micro-batch number, each
-    partition replaced when its batch is retried.  The returned frame holds
-    only the batches of this run, so a restart returns only what it received.
+    A restart returns only what it received itself.
     """
-    spark = stream.sparkSession
     seen: list[int] = []
 
     def handler(batch: DataFrame, epoch: int) -> None:
-        decoded(batch.select(*RECEIVED_COLUMNS)).write.mode("overwrite").parquet(
-            _epoch_path(out, epoch))
+        write_once(decoded(batch.select(*RECEIVED_COLUMNS)), epoch, out)
         seen.append(epoch)
 
     drain(stream, handler, checkpoint)
-    if not seen:
-        return spark.createDataFrame([], decoded_schema(stream))
-    return (spark.read.parquet(out).filter(F.col("epoch").isin(sorted(set(seen))))
-            .select(*RECEIVED_COLUMNS))
+    return read_batches(stream.sparkSession, out, decoded_schema(stream), seen)
 
 
 def decoded_schema(stream: DataFrame):
@@ -186,44 +175,66 @@ def consume_from_positions(stream: DataFrame, starts: DataFrame, out: str, check
 
 def write_once_table(stream: DataFrame, table: str, checkpoint: str,
                      handler_wrapper: Callable | None = None) -> None:
-    """Write every row of a stream to ``table`` once, by micro-batch.
+    """Write every row of a stream to ``table`` once, partitioned by micro-batch and ``batch_id``.
 
     A micro-batch retried after a crash replaces what its first attempt wrote.
     A landed batch may span any number of micro-batches.  ``handler_wrapper``
     may wrap the handler (for fault injection).
     """
     def handler(batch: DataFrame, epoch: int) -> None:
-        write_once(decoded(batch.select(*RECEIVED_COLUMNS)), epoch, table)
+        write_once(decoded(batch.select(*RECEIVED_COLUMNS)), epoch, table, ["batch_id"])
 
     h = handler_wrapper(handler) if handler_wrapper else handler
     drain(stream, h, checkpoint)
 
 
-def read_batch_table(spark, table: str, schema) -> DataFrame:
-    """Read a table written by ``write_once_table`` with its declared column types."""
-    return spark.read.schema(schema).parquet(table).select(*RECEIVED_COLUMNS)
+CALLS = ("batch_id bigint, topic string, partition int, n_rows bigint, first_offset bigint, "
+         "last_offset bigint")
 
 
 def call_per_partition(stream: DataFrame, fn: Callable, out: str, checkpoint: str) -> DataFrame:
-    """Run ``fn(rows)`` once per (batch_id, topic, partition) of every micro-batch.
+    """Run ``fn(rows)`` once per (batch_id, topic, partition) of the stream.
 
     ``rows`` is an iterator of dictionaries in ascending offset, decoded; what
     ``fn`` does before taking the first is its set-up.  Rows stream through, so
-    a busy partition never has to fit in memory.  Returns one row per call with
-    how many rows it took and the first and last offset.  A micro-batch is
-    committed after all its calls have ended.
+    a busy partition never has to fit in memory.  The calls of a batch are made
+    when it is complete, however many micro-batches it spans, and a crash can
+    repeat those of an unfinished one.  Returns one row per call with how many
+    rows it took and the first and last offset.
     """
-    spark = stream.sparkSession
-    schema = ("batch_id bigint, topic string, partition int, n_rows bigint, first_offset bigint, "
-              "last_offset bigint")
+    def handler(rows: DataFrame, number: int) -> None:
+        write_once(rows.repartition(*BATCH_PARTITION).sortWithinPartitions(*BATCH_PARTITION, "offset")
+                   .mapInArrow(partition_calls(fn), CALLS), number, f"{out}/calls")
 
-    def handler(batch: DataFrame, epoch: int) -> None:
-        rows = decoded(batch.select(*RECEIVED_COLUMNS))
-        calls = (rows.repartition(*BATCH_PARTITION).sortWithinPartitions(*BATCH_PARTITION, "offset")
-                 .mapInArrow(partition_calls(fn), schema))
-        write_once(calls, epoch, out)
+    drain_whole_batches(decoded(stream.select(*RECEIVED_COLUMNS)), handler, out, checkpoint)
+    return read_batches(stream.sparkSession, f"{out}/calls", CALLS)
 
-    drain(stream, handler, checkpoint)
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out).drop("epoch")
+
+LATENCY = "epoch bigint, n_rows bigint, duration_ms bigint"
+
+
+def measured_batches(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """``batch_id, n_rows, duration_ms, rows_per_second`` per micro-batch of a stream.
+
+    Every row is decoded and written out.  Figures are those that the running
+    query reports: rows received, and the time from the start of a micro-batch to
+    its commit.  Each micro-batch has to hold the rows of one ``batch_id``.
+    """
+    spark, name = stream.sparkSession, f"measured-{uuid.uuid4().hex}"
+    log = ProgressLog(spark, f"{out}/progress", name)
+    spark.streams.addListener(log)
+    try:
+        run_until_drained(stream.writeStream.queryName(name).foreachBatch(
+            lambda batch, epoch: write_once(decoded(batch.select(*RECEIVED_COLUMNS)), epoch, f"{out}/rows",
+                                            ["batch_id"])), checkpoint)
+        log.ended.wait(60)  # reports arrive in order, the end last
+    finally:
+        spark.streams.removeListener(log)
+    batches = [(epoch, int(n.partition("=")[2])) for epoch, folder in committed_folders(spark, f"{out}/rows").items()
+               for n in list_names(spark, folder) if n.startswith("batch_id=")]
+    if not batches:
+        return spark.createDataFrame([], "batch_id bigint, n_rows bigint, duration_ms bigint, rows_per_second double")
+    return (spark.read.schema(LATENCY).json(f"{out}/progress")
+            .join(spark.createDataFrame(batches, "epoch bigint, batch_id bigint"), "epoch")
+            .select("batch_id", "n_rows", "duration_ms", (F.col("n_rows") * 1000 / F.col("duration_ms"))
+                    .alias("rows_per_second")))

@@ -2,15 +2,13 @@
 
 Counts use Spark's streaming aggregation: state lives in the checkpoint
 (RocksDB with the recommended settings) and is partially aggregated in each
-task before the shuffle, so a hot key costs little.  Each job's handler writes
-the rows updated by a batch into a table partitioned by batch number
-(replaced on retry); the current result is the newest row per key.
+task before the shuffle, so a hot key costs little.  Each job hands the rows that
+a micro-batch changed to a table that is merged at intervals (``sinks.tables``).
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,25 +17,20 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logweave.functions.text import decode_utf8, floor_div
 from logweave.operators.words import text_tokens
-from logweave.sinks.tables import overwrite_batches
+from logweave.sinks.tables import merge_batch, read_merged
 from logweave.streaming.consume import run_until_drained
 
 
-def _write_updates(out: str):
-    def handler(batch: DataFrame, epoch: int) -> None:
-        overwrite_batches(batch.withColumn("epoch", F.lit(epoch).cast("bigint")), out, "epoch")
-    return handler
+def _drain_changes(changes: DataFrame, out: str, checkpoint: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge the rows that each micro-batch changes into the table ``out``; returns the table."""
+    run_until_drained(changes.writeStream.outputMode("update").foreachBatch(
+        lambda batch, epoch: merge_batch(batch, epoch, out, merge)), checkpoint)
+    return read_merged(changes.sparkSession, out, changes.schema, merge)
 
 
-def _drain_updates(agg: DataFrame, out: str, checkpoint: str, mode: str = "update") -> None:
-    writer = agg.writeStream.outputMode(mode).foreachBatch(_write_updates(out))
-    run_until_drained(writer, checkpoint)
-
-
-def latest_counts(spark, out: str, keys: list[str], count: str) -> DataFrame:
-    """Current counts from an update log: counts only grow, so the largest wins."""
-    return (spark.read.parquet(out).groupBy(*keys)
-            .agg(F.max(count).alias(count)))
+def _largest(keys: list[str], count: str) -> Callable[[DataFrame], DataFrame]:
+    """Current counts from all that were ever written: counts only grow."""
+    return lambda rows: rows.groupBy(*keys).agg(F.max(count).alias(count))
 
 
 def running_count(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -47,25 +40,24 @@ def running_count(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     counts that it changed.  The totals are one cumulative sum on reading, over
     one row per ``batch_id``.
     """
-    _drain_updates(stream.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")), out, checkpoint)
+    counts = _drain_changes(stream.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")), out, checkpoint,
+                            _largest(["batch_id"], "n"))
     so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (latest_counts(stream.sparkSession, out, ["batch_id"], "n")
-            .select("batch_id", F.sum("n").over(so_far).cast("bigint").alias("total")))
+    return counts.select("batch_id", F.sum("n").over(so_far).cast("bigint").alias("total"))
 
 
 def running_key_counts(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Rows received per (topic, key), key decoded; null keys are one group."""
     keyed = stream.select("topic", decode_utf8("key").alias("key"))
-    _drain_updates(keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n")), out,
-                   checkpoint)
-    return latest_counts(stream.sparkSession, out, ["topic", "key"], "n")
+    return _drain_changes(keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n")), out, checkpoint,
+                          _largest(["topic", "key"], "n"))
 
 
 def streaming_word_count(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Running word counts over decoded values; every received row counts."""
     words = text_tokens(stream.select(decode_utf8("value").alias("value")), "value")
-    _drain_updates(words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt")), out, checkpoint)
-    return latest_counts(stream.sparkSession, out, ["word"], "cnt")
+    return _drain_changes(words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt")), out, checkpoint,
+                          _largest(["word"], "cnt"))
 
 
 # Counter state per slice of a key: value, whether a reset set it, last applied sequence number.
@@ -106,13 +98,13 @@ def counter_stream(stream: DataFrame, out: str, checkpoint: str,
     ops = stream.select("counter_key", floor_div("seq", slice_ops).alias("slice"), "seq", "reset_to")
     slices = ops.groupBy("counter_key", "slice").applyInPandasWithState(
         _apply_counter_ops, COUNTER_OUT, COUNTER_STATE, "update", GroupStateTimeout.NoTimeout)
-    _drain_updates(slices, out, checkpoint)
-    latest = (stream.sparkSession.read.parquet(out).groupBy("counter_key", "slice")
-              .agg(F.max_by(F.struct("value", "is_set"), "last_seq").alias("s")))
-    last_set = F.max(F.when(F.col("s.is_set"), F.col("slice"))).over(Window.partitionBy("counter_key"))
+    latest = _drain_changes(slices, out, checkpoint, lambda rows: rows.groupBy("counter_key", "slice").agg(
+        F.max(F.struct("last_seq", "value", "is_set")).alias("s")).select(
+        "counter_key", "slice", "s.value", "s.is_set", "s.last_seq"))
+    last_set = F.max(F.when(F.col("is_set"), F.col("slice"))).over(Window.partitionBy("counter_key"))
     return (latest.withColumn("last_set", last_set)
             .where("last_set is null or slice >= last_set")
-            .groupBy("counter_key").agg(F.sum("s.value").alias("counter")))
+            .groupBy("counter_key").agg(F.sum("value").alias("counter")))
 
 
 def snapshot_updates(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -120,22 +112,65 @@ def snapshot_updates(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
     Streaming state keeps, per (topic, partition, key bytes), the record with
     the largest offset, of equal offsets the one received first; a null value
-    stays as a delete marker, so that an older value replayed later cannot bring
-    a deleted key back.  Each batch appends the keys it touched, and the newest
-    row of a key is its state.  When the stream is drained, the rows that live
-    are written to a new folder in ``out/table``.
+    stays there as a delete marker, so that an older value replayed later cannot
+    bring a deleted key back.  Each micro-batch hands on the keys that it touched,
+    and the table drops deleted ones whenever it is merged.
     """
-    spark = stream.sparkSession
     arrival = F.struct("offset", -F.col("batch_id"))
     latest = (stream.where("key is not null").groupBy("topic", "partition", "key")
-              .agg(F.max_by(F.struct("value", "offset"), arrival).alias("w")))
-    _drain_updates(latest, f"{out}/changes", checkpoint)
-    table = f"{out}/table/run={uuid.uuid4().hex[:12]}"
-    (spark.read.parquet(f"{out}/changes").groupBy("topic", "partition", "key")
-     .agg(F.max_by("w", "epoch").alias("w")).where("w.value is not null")
-     .select("topic", "partition", "key", "w.value", "w.offset").write.parquet(table))
-    return spark.read.parquet(table).select(
-        "topic", "partition", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "offset")
+              .agg(F.max_by(F.struct("value", "offset", "batch_id"), arrival).alias("w")))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        order = F.struct("w.offset", -F.col("w.batch_id"))
+        return rows.groupBy("topic", "partition", "key").agg(F.max_by("w", order).alias("w")).where("w.value is not null")
+
+    return _drain_changes(latest, out, checkpoint, merge).select(
+        "topic", "partition", decode_utf8("key").alias("key"), decode_utf8("w.value").alias("value"), "w.offset")
+
+
+# An order as it is sent: digits, a product without white space, a quantity, and any text after a space.
+ORDER = r"(?s)\Aorder ([0-9]+) for product ([^\p{IsWhite_Space}]+) qty ([0-9]{1,9})(?: .*)?\z"
+ORDER_STATE = "batch_id long, partition int, offset long, hour_start timestamp, product string, quantity long"
+DEMAND = "hour_start timestamp, product string, n_orders long, quantity long"
+
+
+def _correct_demand(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes of the hourly totals when an order is first seen, or an earlier row of it turns up."""
+    place = ["batch_id", "partition", "offset"]
+    first = min((frame.sort_values(place).iloc[0] for frame in frames), key=lambda row: tuple(row[place]))
+    known = state.get if state.exists else None
+    changes = []
+    if known is None or tuple(first[place]) < known[:3]:
+        changes.append((first["hour_start"], first["product"], 1, first["quantity"]))
+        if known is not None:
+            changes.append((pd.Timestamp(known[3]), known[4], -1, -known[5]))
+        state.update((int(first["batch_id"]), int(first["partition"]), int(first["offset"]),
+                      first["hour_start"].to_pydatetime(), first["product"], int(first["quantity"])))
+    yield pd.DataFrame(changes, columns=["hour_start", "product", "n_orders", "quantity"])
+
+
+def order_demand(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Hourly orders and quantity per product, each order counted once.
+
+    An order is identified by its number, and its valid row with the smallest
+    (batch_id, partition, offset) counts, in the hour of its own timestamp.  State
+    holds that row per order; if an earlier one comes later, the totals are
+    corrected.  The table ``out`` is up to date after every micro-batch.  Values
+    that are no valid UTF-8 or read otherwise are left out.
+    """
+    value = F.col("value").cast("string")
+    orders = (stream.where(F.is_valid_utf8(value) & value.rlike(ORDER)).select(
+        F.regexp_extract(value, ORDER, 1).alias("order_no"), "batch_id", "partition", "offset",
+        F.date_trunc("hour", "timestamp").alias("hour_start"), F.regexp_extract(value, ORDER, 2).alias("product"),
+        F.regexp_extract(value, ORDER, 3).cast("bigint").alias("quantity")))
+    changes = orders.groupBy("order_no").applyInPandasWithState(
+        _correct_demand, DEMAND, ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("hour_start", "product")
+                .agg(F.sum("n_orders").alias("n_orders"), F.sum("quantity").alias("quantity")).where("n_orders > 0"))
+
+    return _drain_changes(changes, out, checkpoint, merge)
 
 
 def approx_word_counts(stream: DataFrame, out: str, checkpoint: str, width: int = 1 << 15,
@@ -149,19 +184,20 @@ def approx_word_counts(stream: DataFrame, out: str, checkpoint: str, width: int
     count, and above it by more than ``N / 1000`` tokens (N = all tokens) only
     with negligible probability at these sizes.
     """
-    spark = stream.sparkSession
     words = text_tokens(stream.select(decode_utf8("value").alias("value")), "value")
 
     def cells(df: DataFrame) -> DataFrame:
         return df.select("*", F.posexplode(F.array(*[
             F.pmod(F.xxhash64("word", F.lit(r)), F.lit(width)) for r in range(depth)])).alias("row", "col"))
 
-    _drain_updates(cells(words).groupBy("row", "col").agg(F.count(F.lit(1)).alias("n")),
-                   f"{out}/sketch", f"{checkpoint}/sketch")
-    write = _write_updates(f"{out}/words")
-    run_until_drained(words.writeStream.foreachBatch(
-        lambda batch, epoch: write(batch.select("word").distinct(), epoch)), f"{checkpoint}/words")
-    sketch = latest_counts(spark, f"{out}/sketch", ["row", "col"], "n")
-    vocabulary = spark.read.parquet(f"{out}/words").select("word").distinct()
+    sketch = _drain_changes(cells(words).groupBy("row", "col").agg(F.count(F.lit(1)).alias("n")),
+                            f"{out}/sketch", f"{checkpoint}/sketch", _largest(["row", "col"], "n"))
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.select("word").distinct()
+
+    run_until_drained(words.select("word").writeStream.foreachBatch(
+        lambda batch, epoch: merge_batch(distinct(batch), epoch, f"{out}/words", distinct)), f"{checkpoint}/words")
+    vocabulary = read_merged(stream.sparkSession, f"{out}/words", "word string", distinct)
     return (cells(vocabulary).join(sketch, ["row", "col"])
             .groupBy("word").agg(F.min("n").alias("est_cnt")))

@@ -1,5 +1,6 @@
 """Streaming jobs on small landed files: drains, restarts, state and sinks."""
 
+import datetime as dt
 import os
 import uuid
 from collections import Counter
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from logweave.session import scratch_folder
 from logweave.sources.topics import RAW_SCHEMA, kafka_read_options, read_topic_stream
+from logweave.sinks.files import list_names
 from logweave.sinks.log import kafka_write_options
+from logweave.sinks.tables import merge_batch, read_batches, read_merged, write_once
 from logweave.streaming import jobs, state
 from logweave.streaming.consume import consume, each_record
 
@@ -38,8 +41,6 @@ def land(folder, batch_id, rows):
 
 
 def rec(batch, topic, part, off, key=None, value=b"v", ts=None):
-    import datetime as dt
-
     return {"topic": topic, "partition": part, "offset": off, "key": key, "value": value,
             "timestamp": ts or dt.datetime(2026, 11, 1), "timestamp_type": 0, "msg_id": None,
             "batch_id": batch}
@@ -103,7 +104,7 @@ def test_write_once_survives_a_crash(spark, work):
     with pytest.raises(Exception):
         jobs.write_once_table(stream(spark, landing), f"{work}/t", f"{work}/ck", fail_once)
     jobs.write_once_table(stream(spark, landing), f"{work}/t", f"{work}/ck", fail_once)
-    table = jobs.read_batch_table(spark, f"{work}/t", jobs.decoded_schema(stream(spark, landing)))
+    table = read_batches(spark, f"{work}/t", jobs.decoded_schema(stream(spark, landing)))
     assert table.count() == 15
     assert dict(table.dtypes)["batch_id"] == "bigint"
 
@@ -113,7 +114,7 @@ def test_batch_in_two_files_keeps_all_rows_and_one_range(spark, work):
     land(landing, 0, [rec(0, "a", 0, o) for o in range(3)])
     land(landing, 0, [rec(0, "a", 0, o) for o in range(3, 5)])
     jobs.write_once_table(stream(spark, landing), f"{work}/t", f"{work}/ck")
-    table = jobs.read_batch_table(spark, f"{work}/t", jobs.decoded_schema(stream(spark, landing)))
+    table = read_batches(spark, f"{work}/t", jobs.decoded_schema(stream(spark, landing)))
     assert sorted(r.offset for r in table.collect()) == [0, 1, 2, 3, 4]
     tagged = jobs.tag_with_ranges(stream(spark, landing), f"{work}/out", f"{work}/ck2")
     assert {(r.from_offset, r.until_offset) for r in tagged.collect()} == {(0, 5)}
@@ -254,6 +255,106 @@ def test_one_call_per_partition(spark, work):
     assert {tuple(r) for r in got.collect()} == want and got.count() == len(want)
 
 
+def test_calls_wait_for_the_whole_batch(spark, work):
+    landing = f"{work}/landing"
+    for batch, offsets in ((0, (0, 3)), (0, (3, 5)), (1, (5, 6)), (1, (6, 9))):
+        land(landing, batch, [rec(batch, "a", 0, o) for o in range(*offsets)])
+    got = jobs.call_per_partition(stream(spark, landing), lambda rows: list(rows), f"{work}/out", f"{work}/ck")
+    assert sorted(map(tuple, got.collect())) == [(0, "a", 0, 5, 0, 4), (1, "a", 0, 4, 5, 8)]
+    land(landing, 2, [rec(2, "a", 0, 9)])
+    got = jobs.call_per_partition(stream(spark, landing), lambda rows: list(rows), f"{work}/out", f"{work}/ck")
+    assert sorted(map(tuple, got.collect()))[2:] == [(2, "a", 0, 1, 9, 9)]
+
+
+def test_positions_match_the_finished_batches(spark, work, monkeypatch):
+    landing = f"{work}/landing"
+    six_six_three(landing)
+    write, crash = jobs.write_once, [True]
+
+    def fails_once(batch, number, path, *args):
+        if path.endswith("positions") and number == 4 and crash.pop():
+            crash.append(False)
+            raise RuntimeError("made-up failure for the test")
+        return write(batch, number, path, *args)
+
+    monkeypatch.setattr(jobs, "write_once", fails_once)
+    with pytest.raises(Exception):
+        jobs.tag_with_ranges(stream(spark, landing), f"{work}/out", f"{work}/ck")
+    assert {r.next_offset for r in jobs.committed_positions(spark, f"{work}/out").collect()} == {2}
+    tagged = jobs.tag_with_ranges(stream(spark, landing), f"{work}/out", f"{work}/ck")
+    assert tagged.count() == 15
+    assert {r.next_offset for r in jobs.committed_positions(spark, f"{work}/out").collect()} == {5}
+
+
+def test_readers_see_whole_batches_only(spark, work):
+    rows = spark.range(4).selectExpr("id", "id % 2 AS batch_id")
+    write_once(rows, 0, f"{work}/t", ["batch_id"])
+    # What a writer leaves that was stopped before it was done.
+    rows.write.parquet(f"{work}/t/data/write=000000000001-0000-cut")
+    assert read_batches(spark, f"{work}/t", rows.schema).count() == 4
+    folder = write_once(rows.where("id > 0"), 0, f"{work}/t", ["batch_id"])
+    assert {n for n in list_names(spark, folder) if "=" in n} == {"batch_id=0", "batch_id=1"}
+    found = read_batches(spark, f"{work}/t", rows.schema)
+    assert found.dtypes == rows.dtypes and sorted(r.id for r in found.collect()) == [1, 2, 3]
+
+
+def test_merged_tables_stay_small(spark, work):
+    def merge(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    path, schema = f"{work}/t", "k bigint, n bigint"
+    for epoch in range(13):
+        merge_batch(spark.range(3).selectExpr("id AS k", "id AS n"), epoch, path, merge, every=3)
+        if epoch in (5, 11):  # a retry of a micro-batch that merges
+            merge_batch(spark.range(3).selectExpr("id AS k", "id AS n"), epoch, path, merge, every=3)
+        assert {r.k: r.n for r in read_merged(spark, path, schema, merge).collect()} == {
+            k: k * (epoch + 1) for k in range(3)}
+    assert len(list_names(spark, f"{path}/data")) == 0
+    assert sum(len(list_names(spark, f"{path}/{part}/data")) for part in ("changes", "merged")) <= 6
+
+
+def test_order_demand_corrects_itself(spark, work):
+    landing = f"{work}/landing"
+    hour = dt.datetime(2026, 11, 1, 7)
+
+    def order(batch, part, off, no, product, qty, minutes=0, rest=""):
+        value = f"order {no} for product {product} qty {qty}{rest}".encode()
+        return rec(batch, "order_record", part, off, None, value, hour + dt.timedelta(minutes=minutes))
+
+    def run():
+        got = state.order_demand(stream(spark, landing), f"{work}/out", f"{work}/ck").collect()
+        return {(r.hour_start.hour, r.product): (r.n_orders, r.quantity) for r in got}
+
+    land(landing, 0, [order(0, 1, 5, "1", "sku-a", 3), order(0, 1, 6, "2", "sku-a", 4, 61), order(0, 1, 7, "1", "sku-b", 9)])
+    # The same batch goes on: an earlier row of order 1 corrects the totals.
+    land(landing, 0, [order(0, 0, 9, "1", "sku-c", 5), order(0, 0, 10, "3", "sku-a", 1, -300, " gift\nwrapped")])
+    assert run() == {(7, "sku-c"): (1, 5), (8, "sku-a"): (1, 4), (2, "sku-a"): (1, 1)}
+    bad = [order(1, 0, 20, "8", "a b", 1), order(1, 0, 21, "8", "a", 1234567890), order(1, 0, 22, "8", "a", 1, 0, "x"),
+           rec(1, "order_record", 0, 23, None, b"order 8 for product \xff qty 1"), rec(1, "order_record", 0, 24, None, None)]
+    land(landing, 1, [order(0, 1, 6, "2", "sku-a", 4, 61) | {"batch_id": 1}, order(1, 0, 19, "4", "sku-a", 2, 70), *bad])
+    assert run() == {(7, "sku-c"): (1, 5), (8, "sku-a"): (2, 6), (2, "sku-a"): (1, 1)}
+
+
+def test_every_batch_is_measured(spark, work):
+    landing = f"{work}/landing"
+    for batch in range(105):  # more than Spark keeps reports of
+        land(landing, batch, [rec(batch, "a", 0, 2 * batch), rec(batch, "a", 0, 2 * batch)][:1 + batch % 2])
+    got = sorted(jobs.measured_batches(stream(spark, landing), f"{work}/out", f"{work}/ck").collect())
+    assert [(r.batch_id, r.n_rows) for r in got] == [(b, 1 + b % 2) for b in range(105)]
+    assert all(r.duration_ms >= 1 and r.rows_per_second == r.n_rows * 1000 / r.duration_ms for r in got)
+
+
+def test_an_empty_log_gives_empty_tables(spark, work):
+    landing = f"{work}/landing"
+    os.makedirs(_local(landing))
+    runs = {"count": state.running_count, "keys": state.running_key_counts, "words": state.streaming_word_count,
+            "sketch": state.approx_word_counts, "snapshot": state.snapshot_updates, "demand": state.order_demand,
+            "tags": jobs.tag_with_ranges, "rows": jobs.record_batches, "latency": jobs.measured_batches}
+    for name, run in runs.items():
+        assert run(stream(spark, landing), f"{work}/{name}", f"{work}/{name}-ck").count() == 0, name
+    assert jobs.committed_positions(spark, f"{work}/tags").count() == 0
+
+
 def test_time_box_and_record_hook(spark, work):
     landing = f"{work}/landing"
     six_six_three(landing)
