@@ -7,7 +7,10 @@ latest ``committed_at``, and among commits at the same time the larger
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_utf8
@@ -68,15 +71,6 @@ def positions_since(raw: DataFrame, since: str) -> DataFrame:
             .groupBy("topic", "partition").agg(F.min("offset").alias("start_offset")))
 
 
-def after_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or after their partition's start offset.
-
-    ``starts`` has one row per topic partition.
-    """
-    return (records.join(starts, ["topic", "partition"], "inner")
-            .filter(F.col("offset") >= F.col("start_offset")).drop("start_offset"))
-
-
 def consumer_lag(commits: DataFrame, records: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Position, log end, lag and pending records per group and partition.
 
@@ -108,16 +102,33 @@ def consumer_lag(commits: DataFrame, records: DataFrame, block: int = 1 << 16) -
         n_pending.cast("bigint").alias("n_pending"))
 
 
+def from_offsets(starts: dict[str, dict[int, int]]) -> Column:
+    """Filter for records at or after their partition's start, in the topics of ``starts``.
+
+    Partitions that are not listed are read from their earliest record.  The
+    filter consists of plain comparisons, which a Parquet scan can use to skip
+    what was read before.
+    """
+    wanted = []
+    for topic, offsets in starts.items():
+        of_topic = F.col("topic") == topic
+        wanted += [of_topic & (F.col("partition") == p) & (F.col("offset") >= at) for p, at in offsets.items()]
+        wanted.append(of_topic & ~F.col("partition").isin(*offsets))
+    while len(wanted) > 1:  # joined in pairs, so that many partitions do not nest deeply
+        wanted = [reduce(or_, wanted[i:i + 2]) for i in range(0, len(wanted), 2)]
+    return wanted[0] if wanted else F.lit(False)
+
+
 def resume_from_commits(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Distinct records a new consumer of ``group`` would read from the commit log.
 
     Only topics the group committed for; partitions without a commit start
-    at their earliest offset.
+    at their earliest offset.  The positions, one per partition, are read first.
     """
-    topics = commits.filter(F.col("group_id") == group).select("topic").distinct()
-    recs = record_columns(records.join(topics, "topic", "left_semi"), "key", "value")
-    starts = group_start_offsets(recs, commits, group)
-    return after_positions(recs, starts).select(
+    starts: dict[str, dict[int, int]] = {}
+    for row in latest_positions(commits.where(F.col("group_id") == group)).collect():
+        starts.setdefault(row.topic, {})[row.partition] = row.next_offset
+    return record_columns(records.where(from_offsets(starts)), "key", "value").select(
         "topic", "partition", "offset", decode_utf8("key").alias("key"),
         decode_utf8("value").alias("value"))
 

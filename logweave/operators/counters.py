@@ -10,51 +10,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.functions.text import floor_div
+
 
 def distinct_ops(ops: DataFrame) -> DataFrame:
     """One row per ``seq``."""
     return ops.dropDuplicates(["seq"])
 
 
-def counter_values(ops: DataFrame, key: str = "counter_key") -> DataFrame:
-    """Final value per key: last reset value plus the increments after it.
+def _summaries(ops: DataFrame, keys: list[str], slice_ops: int) -> DataFrame:
+    """One row per slice of sequence numbers: the value of its last reset, and the increments after it.
 
-    The last reset per key is a partial aggregate (``max_by``), so a hot key
-    is reduced in every task.  Counting the later increments joins the
-    operations with one row per key; AQE splits a hot key's share of that
-    join over several tasks.
-    """
-    ops = distinct_ops(ops).select(key, "seq", "reset_to")
-    is_reset = F.col("reset_to").isNotNull()
-    last = (ops.filter(is_reset).groupBy(key)
-            .agg(F.max("seq").alias("last_seq"), F.max_by("reset_to", "seq").alias("base")))
-    incs = ops.filter(~is_reset).select(key, "seq")
-    after = (incs.join(last, key, "left")
-             .filter(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
-             .groupBy(key).agg(F.count(F.lit(1)).alias("n_after")))
-    keys = ops.select(key).distinct()
-    return (keys.join(last, key, "left").join(after, key, "left")
-            .select(key, (F.coalesce("base", F.lit(0)) + F.coalesce("n_after", F.lit(0)))
-                    .cast("bigint").alias("counter")))
-
-
-def global_counter(ops: DataFrame) -> DataFrame:
-    """One counter over all operations, with operation and reset counts.
-
-    The last reset is a scalar aggregate; counting later increments is a
-    filter against that scalar, so no row is shuffled by key.
+    A slice is bounded, so a hot key is spread over many tasks; copies are
+    dropped where the slice is put together, without a shuffle of their own.
     """
-    ops = distinct_ops(ops).select("seq", "reset_to")
-    is_reset = F.col("reset_to").isNotNull()
-    resets = ops.filter(is_reset)
-    last_seq = resets.agg(F.max("seq")).scalar()
-    base = resets.agg(F.max_by("reset_to", "seq")).scalar()
-    return ops.agg(
-        (F.coalesce(base, F.lit(0))
-         + F.count(F.when(~is_reset & (last_seq.isNull() | (F.col("seq") > last_seq)), 1)))
-        .cast("bigint").alias("counter"),
-        F.count(F.lit(1)).alias("n_ops"),
-        F.count(F.when(is_reset, 1)).alias("n_resets"))
+    part = [*keys, "slice"]
+    rows = (ops.select(*keys, "seq", "reset_to", floor_div("seq", slice_ops).alias("slice"))
+            .repartition(*part).dropDuplicates([*part, "seq"]))
+    last = F.max(F.when(F.col("reset_to").isNotNull(), F.col("seq"))).over(Window.partitionBy(*part))
+    later = F.col("last").isNull() | (F.col("seq") > F.col("last"))
+    return (rows.withColumn("last", last).groupBy(*part)
+            .agg(F.max(F.when(F.col("seq") == F.col("last"), F.col("reset_to"))).alias("base"),
+                 F.count_if(later).alias("n_after"), F.count(F.lit(1)).alias("n_ops"),
+                 F.count("reset_to").alias("n_resets")))
+
+
+def _merged(summaries: DataFrame, keys: list[str]) -> DataFrame:
+    """Slices added up in order: those before the last reset no longer count."""
+    last = F.max(F.when(F.col("base").isNotNull(), F.col("slice"))).over(Window.partitionBy(*keys))
+    counts = F.when(F.col("last_set").isNull() | (F.col("slice") >= F.col("last_set")),
+                    F.col("n_after") + F.coalesce("base", F.lit(0)))
+    return (summaries.withColumn("last_set", last).groupBy(*keys)
+            .agg(F.coalesce(F.sum(counts), F.lit(0)).cast("bigint").alias("counter"),
+                 F.coalesce(F.sum("n_ops"), F.lit(0)).cast("bigint").alias("n_ops"),
+                 F.coalesce(F.sum("n_resets"), F.lit(0)).cast("bigint").alias("n_resets")))
+
+
+def counter_values(ops: DataFrame, key: str = "counter_key", slice_ops: int = 1 << 16) -> DataFrame:
+    """Final value per key: last reset value plus the increments after it."""
+    return _merged(_summaries(ops, [key], slice_ops), [key]).select(key, "counter")
+
+
+def global_counter(ops: DataFrame, slice_ops: int = 1 << 16) -> DataFrame:
+    """One counter over all operations, with operation and reset counts."""
+    return _merged(_summaries(ops, [], slice_ops), [])
 
 
 def counter_trace(ops: DataFrame, key: str = "counter_key", slice_size: int = 1 << 20) -> DataFrame:

@@ -141,12 +141,18 @@ def publish_outbox(spark: SparkSession, folder: str, log: str | None = None) ->
 
     Messages are appended to a log folder partitioned by topic with
     ``msg_id`` as a header column; a failed write fails the job.  Returns
-    the published messages read back from the log.
+    the published messages read back from the log.  A table beside the log,
+    ``<log>-receipts``, tells for every message how often it was found there.
     """
     log = log or scratch_folder(spark, "outbox-log")
     messages = outbox_to_messages(_outbox(spark, folder))
     append_messages(messages, log, extra=["msg_id"])
-    return read_log(spark, log).select("msg_id", "topic", "key", "value")
+    published = read_log(spark, log).select("msg_id", "topic", "key", "value")
+    landed = published.groupBy("msg_id", "topic").agg(F.count(F.lit(1)).alias("n_landed"))
+    (messages.select("msg_id", "topic").join(landed, ["msg_id", "topic"], "left")
+     .select("msg_id", "topic", F.coalesce("n_landed", F.lit(0)).alias("n_landed"))
+     .write.parquet(f"{log.rstrip('/')}-receipts"))
+    return published
 
 
 PUBLISH_OUTBOX_SQL = """

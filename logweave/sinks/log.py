@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MESSAGE_COLUMNS = ["topic", "key", "value"]
 
@@ -27,7 +28,10 @@ def append_messages(messages: DataFrame, log_folder: str, extra: list[str] | Non
 
 def read_log(spark: SparkSession, log_folder: str, topics: list[str] | None = None) -> DataFrame:
     """Read a log folder written by ``append_messages``; topic filters prune folders."""
-    df = spark.read.parquet(log_folder)
+    # Folder names are topic names, also where all of them look like numbers.
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == "topic" else f
+                           for f in spark.read.parquet(log_folder).schema])
+    df = spark.read.schema(schema).parquet(log_folder)
     if topics is not None:
         df = df.filter(F.col("topic").isin(topics))
     return df

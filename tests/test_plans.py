@@ -1,6 +1,6 @@
 """Physical plans: one exchange for word counts, pushdown, no Python in hot paths."""
 
-from logweave.plans import key_reports, offset_reports, text_reports
+from logweave.plans import commit_reports, counter_reports, key_reports, offset_reports, text_reports
 
 
 def plan(df):
@@ -24,3 +24,14 @@ def test_topic_filter_and_columns_reach_the_scan(spark, sf001):
 def test_offset_ranges_partial_aggregation(spark, sf001):
     p = plan(offset_reports.batch_offset_ranges(spark, sf001))
     assert "partial_min" in p and "EvalPython" not in p
+
+
+def test_counters_read_their_table_once(spark, sf001):
+    for report in (counter_reports.keyed_counters, counter_reports.single_counter):
+        p = plan(report(spark, sf001))
+        assert p.count("FileScan") == 1 and p.count("Exchange hashpartitioning") <= 2
+
+
+def test_start_positions_reach_the_scan(spark, sf001):
+    p = plan(commit_reports.shared_group_resume(spark, sf001))
+    assert p.count("FileScan") == 1 and "GreaterThanOrEqual(offset," in p.partition("PushedFilters")[2]
