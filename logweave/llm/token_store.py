@@ -20,7 +20,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +38,8 @@ MAGIC = b"TOKSHRD1"
 HEAD = len(MAGIC) + 32
 # Bytes read at once from a shard.
 READ_BYTES = 8 << 20
-# Pieces whose ids a worker remembers at once, and the longest of them in bytes.
-REMEMBERED_PIECES = 500_000
+# Pieces whose ids a worker remembers in each of two generations, and the longest of them in bytes.
+REMEMBERED_PIECES = 300_000
 LONG_PIECE = 64
 
 
@@ -63,31 +63,57 @@ class TextIds(dict):
         self.by_piece = (normal(" a b ").strip() == "a b" and not any(
             c.isspace() for _, (a, b) in split(sample) for c in sample[a:b]))
         self.lower = normal(ascii_uppercase) == ascii_lowercase
-        # Whether a word of small letters reaches the model as it is, and a mark after it is split off.
+        self.older: dict[bytes, bytes] = {}
+        self.normal, self.split = normal, split
+        self.symbols: dict[str, str] = {}
+        # Whether a word of small letters reaches the model as it is, and which marks after a word are
+        # split off, as one run.
         self.direct = (normal(ascii_lowercase) == ascii_lowercase
                        and split(ascii_lowercase) == [(ascii_lowercase, (0, len(ascii_lowercase)))])
-        self.marks = b"".join(m for m in (b".", b",") if all(
-            [x for x, _ in split(word + m.decode())] == [*(x for x, _ in split(word)), m.decode()]
-            for word in ("ab", "a1")))
+        # Whether letters outside ASCII reach the model one by one, however they are written there.
+        self.letters_apart = all([x for x, _ in split(word)] == ["".join(map(self._symbol, word))]
+                                 for word in ("aéß", "żółw", "мир"))
+        self.marks = "".join(m for m in punctuation if all(
+            [x for x, _ in split(word + run)] == [*(x for x, _ in split(word)), run]
+            for word in ("ab", "a1") for run in (m, m + m, m + ".", "." + m))).encode()
 
     def __missing__(self, piece: bytes) -> bytes:
-        if len(piece) > 1 and piece[-1] in self.marks and piece[-2:-1].isalnum():
-            return self[piece[:-1]] + self[piece[-1:]]
-        if self.direct and piece.isalpha() and piece.islower():
-            found = [token.id for token in self.model.tokenize(piece.decode())]
-            ids = struct.pack(f"<{len(found)}I", *found)
-        else:
-            ids = self._encoded(piece)
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self._found(piece)
         if len(piece) <= LONG_PIECE:
             self[piece] = ids
         return ids
 
+    def _found(self, piece: bytes) -> bytes:
+        word = piece.rstrip(self.marks)
+        if word and len(word) < len(piece) and (word[-1:].isalnum() or word.decode("utf-8", "replace")[-1].isalpha()):
+            return self[word] + self[piece[len(word):]]
+        if not self.direct or not piece.islower() and piece.isascii():
+            return self._encoded(piece)
+        text = piece.decode("utf-8", "replace")
+        if not text.isalpha() or not text.islower():
+            return self._encoded(piece)
+        if not piece.isascii():
+            if not self.letters_apart or self.normal(text) != text:
+                return self._encoded(piece)
+            text = "".join(map(self._symbol, text))
+        found = [token.id for token in self.model.tokenize(text)]
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def _symbol(self, letter: str) -> str:
+        """A letter as the model gets it."""
+        if letter not in self.symbols:
+            self.symbols[letter] = "".join(x for x, _ in self.split(letter))
+        return self.symbols[letter]
+
     def _encoded(self, text: bytes) -> bytes:
         found = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
         return struct.pack(f"<{len(found)}I", *found)
 
     def of(self, text: bytes) -> bytes:
-        if len(self) > REMEMBERED_PIECES:
+        if len(self) > REMEMBERED_PIECES:  # pieces in use come back from the older generation
+            self.older = dict(self)
             self.clear()
         if not self.by_piece or any(token in text for token in self.special):
             return self._encoded(text)
