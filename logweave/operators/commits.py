@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_utf8
+from logweave.operators.offsets import count_around
 from logweave.operators.ordered import previous_in_order
 from logweave.operators.records import record_columns
 
@@ -71,35 +72,21 @@ def positions_since(raw: DataFrame, since: str) -> DataFrame:
             .groupBy("topic", "partition").agg(F.min("offset").alias("start_offset")))
 
 
-def consumer_lag(commits: DataFrame, records: DataFrame, block: int = 1 << 16) -> DataFrame:
+def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Position, log end, lag and pending records per group and partition.
 
-    ``n_pending`` counts distinct offsets at or after the position.  Offsets
-    are summarised per block of ``block`` offsets; a position takes the sum over
-    all later blocks and compares itself only with the offsets of its own, so no
-    position is paired with a whole partition.
+    ``n_pending`` counts distinct offsets at or after the position.
     """
-    pos = (latest_positions(commits)
-           .select(*GROUP_PARTITION, F.col("next_offset").alias("position"))
-           .withColumn("block", F.floor(F.col("position") / F.lit(block))))
-    offsets = (records.select("topic", "partition", "offset").distinct()
-               .withColumn("block", F.floor(F.col("offset") / F.lit(block))))
-    blocks = (offsets.groupBy("topic", "partition", "block")
-              .agg(F.count(F.lit(1)).alias("n"), (F.max("offset") + 1).alias("end")))
-    partition = Window.partitionBy("topic", "partition")
-    later = partition.orderBy("block").rangeBetween(1, Window.unboundedFollowing)
-    placed = (pos.unionByName(blocks, allowMissingColumns=True)
-              .withColumns({"end_offset": F.max("end").over(partition),
-                            "n_later": F.coalesce(F.sum("n").over(later), F.lit(0))})
-              .where("group_id is not null").drop("n", "end"))
-    within = (pos.join(offsets, ["topic", "partition", "block"])
-              .where("offset >= position")
-              .groupBy(*GROUP_PARTITION).agg(F.count(F.lit(1)).alias("n_within")))
-    n_pending = F.col("n_later") + F.coalesce("n_within", F.lit(0))
-    return placed.join(within, GROUP_PARTITION, "left").select(
+    found = latest_positions(commits).select(*GROUP_PARTITION, F.col("next_offset").alias("position"))
+    return count_around(found, records).select(
         *GROUP_PARTITION, "position", "end_offset",
-        (F.col("end_offset") - F.col("position")).alias("lag"),
-        n_pending.cast("bigint").alias("n_pending"))
+        (F.col("end_offset") - F.col("position")).alias("lag"), F.col("n_from").alias("n_pending"))
+
+
+def moved_positions(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Each group's position in a copy of the log whose offsets start at 0 without gaps."""
+    found = latest_positions(commits).select(*GROUP_PARTITION, F.col("next_offset").alias("position"))
+    return count_around(found, records).select(*GROUP_PARTITION, F.col("n_before").alias("next_offset"))
 
 
 def from_offsets(starts: dict[str, dict[int, int]]) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.layouts import range_line
+from logweave.functions.text import floor_div
 from logweave.operators.records import RECORD_ID
 
 BATCH_PARTITION = ["batch_id", "topic", "partition"]
@@ -74,6 +75,35 @@ def log_end_offsets(records: DataFrame) -> DataFrame:
                  F.max("timestamp").alias("last_ts")))
 
 
+def count_around(positions: DataFrame, records: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """Add the partition's ``end_offset`` and the number of records before and from each position.
+
+    ``positions`` has ``topic, partition, position`` and any other columns;
+    ``n_before`` and ``n_from`` count distinct offsets below it, and at or above it.
+    Offsets are summarised per block of ``block`` offsets.  A position adds up
+    whole blocks and compares itself only with the offsets of its own, so no
+    position is paired with a whole partition.
+    """
+    placed = positions.withColumn("block", floor_div("position", block))
+    offsets = (records.select(*TOPIC_PARTITION, "offset").distinct()
+               .withColumn("block", floor_div("offset", block)))
+    blocks = (offsets.groupBy(*TOPIC_PARTITION, "block")
+              .agg(F.count(F.lit(1)).alias("n"), (F.max("offset") + 1).alias("end")))
+    partition = Window.partitionBy(*TOPIC_PARTITION)
+    earlier = partition.orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    summed = (placed.withColumn("is_position", F.lit(True)).unionByName(blocks, allowMissingColumns=True)
+              .withColumns({"end_offset": F.max("end").over(partition),
+                            "n_all": F.coalesce(F.sum("n").over(partition), F.lit(0)),
+                            "n_earlier": F.coalesce(F.sum("n").over(earlier), F.lit(0))})
+              .where("is_position").drop("n", "end", "is_position"))
+    place = [*TOPIC_PARTITION, "block", "position"]
+    within = (placed.select(*place).distinct().join(offsets, [*TOPIC_PARTITION, "block"])
+              .where("offset < position").groupBy(*place).agg(F.count(F.lit(1)).alias("n_within")))
+    n_before = F.col("n_earlier") + F.coalesce("n_within", F.lit(0))
+    return (summed.join(within, place, "left")
+            .select(*positions.columns, "end_offset", n_before.alias("n_before"), (F.col("n_all") - n_before).alias("n_from")))
+
+
 def partition_ordinal(records: DataFrame) -> DataFrame:
     """Number records 1..n in offset order within each batch's partition.
 

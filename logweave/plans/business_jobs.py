@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.functions.formats import LOG_LINE, NAME, SPACE, TIMED_LOG_LINE
 from logweave.functions.text import decode_utf8, split_lines
 from logweave.operators.ordered import last_before
 from logweave.operators.records import record_columns
@@ -12,10 +13,7 @@ from logweave.session import scratch_folder
 from logweave.sources.tables import read_table
 from logweave.sources.topics import read_topics
 
-SPACE = r"\p{IsWhite_Space}"
-NAME = r"[^\p{IsWhite_Space}]+"
 MEMBER_LINE = rf"\A{SPACE}*({NAME}){SPACE}+(-?[0-9]{{1,18}}){SPACE}*\z"
-LOG_LINE = r"(?s)\A([^ ]+) ([^ ]+) (.+?) req=.*\z"
 
 
 def member_balances(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -56,6 +54,25 @@ def error_groups(spark: SparkSession, folder: str, topic: str = "dev_log") -> Da
                  F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
 
 
+def service_response_times(spark: SparkSession, folder: str, topic: str = "dev_log") -> DataFrame:
+    """Requests, errors and 95th percentile of the response time per service and hour.
+
+    A request is a record whose first line ends in ``req=<id> ms=<n>`` and
+    optional text.  The percentile is exact: tasks count the response times
+    that occur, so a busy service shuffles one table of counts per task.
+    """
+    records = record_columns(read_topics(spark, folder, [topic]), "value", "timestamp")
+    requests = (records.select("timestamp", F.substring_index(decode_utf8("value"), "\n", 1).alias("line"))
+                .where(F.col("line").rlike(TIMED_LOG_LINE))
+                .select(F.date_trunc("hour", "timestamp").alias("hour_start"),
+                        F.regexp_extract("line", TIMED_LOG_LINE, 2).alias("service"),
+                        F.col("line").startswith("ERROR ").alias("failed"),
+                        F.regexp_extract("line", TIMED_LOG_LINE, 4).cast("bigint").alias("ms")))
+    return requests.groupBy("hour_start", "service").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_if("failed").alias("n_errors"),
+        F.expr("percentile_disc(0.95) within group (order by ms)").cast("bigint").alias("p95_ms"))
+
+
 def order_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Every order with the account line of its customer that was valid at its time.
 

@@ -16,7 +16,7 @@ from logweave.operators.records import (
     record_columns, late_records,
     malformed_values, map_values, record_fields, redelivered_records,
 )
-from logweave.operators.transactions import committed_records
+from logweave.operators.transactions import committed_records, open_transactions
 from logweave.session import scratch_folder
 from logweave.sources.tables import read_table
 from logweave.sources.topics import read_topics
@@ -57,6 +57,11 @@ def scan_committed(spark: SparkSession, folder: str) -> DataFrame:
         "topic", "partition", "offset", "key", "value")
 
 
+def unfinished_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Producers whose open transactions keep readers of committed records waiting, and since when."""
+    return open_transactions(read_table(spark, folder, "txn_log"))
+
+
 def log_key_values(spark: SparkSession, folder: str) -> DataFrame:
     """Key/value pairs of every row."""
     return key_values(decode_records(_raw(spark, folder).select("key", "value")))

@@ -21,7 +21,7 @@ from logweave.sinks.tables import merge_batch, read_merged
 from logweave.streaming.consume import run_until_drained
 
 
-def _drain_changes(changes: DataFrame, out: str, checkpoint: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def drain_changes(changes: DataFrame, out: str, checkpoint: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Merge the rows that each micro-batch changes into the table ``out``; returns the table."""
     run_until_drained(changes.writeStream.outputMode("update").foreachBatch(
         lambda batch, epoch: merge_batch(batch, epoch, out, merge)), checkpoint)
@@ -40,7 +40,7 @@ def running_count(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     counts that it changed.  The totals are one cumulative sum on reading, over
     one row per ``batch_id``.
     """
-    counts = _drain_changes(stream.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")), out, checkpoint,
+    counts = drain_changes(stream.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")), out, checkpoint,
                             _largest(["batch_id"], "n"))
     so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counts.select("batch_id", F.sum("n").over(so_far).cast("bigint").alias("total"))
@@ -49,14 +49,14 @@ def running_count(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 def running_key_counts(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Rows received per (topic, key), key decoded; null keys are one group."""
     keyed = stream.select("topic", decode_utf8("key").alias("key"))
-    return _drain_changes(keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n")), out, checkpoint,
+    return drain_changes(keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n")), out, checkpoint,
                           _largest(["topic", "key"], "n"))
 
 
 def streaming_word_count(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Running word counts over decoded values; every received row counts."""
     words = text_tokens(stream.select(decode_utf8("value").alias("value")), "value")
-    return _drain_changes(words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt")), out, checkpoint,
+    return drain_changes(words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt")), out, checkpoint,
                           _largest(["word"], "cnt"))
 
 
@@ -98,7 +98,7 @@ def counter_stream(stream: DataFrame, out: str, checkpoint: str,
     ops = stream.select("counter_key", floor_div("seq", slice_ops).alias("slice"), "seq", "reset_to")
     slices = ops.groupBy("counter_key", "slice").applyInPandasWithState(
         _apply_counter_ops, COUNTER_OUT, COUNTER_STATE, "update", GroupStateTimeout.NoTimeout)
-    latest = _drain_changes(slices, out, checkpoint, lambda rows: rows.groupBy("counter_key", "slice").agg(
+    latest = drain_changes(slices, out, checkpoint, lambda rows: rows.groupBy("counter_key", "slice").agg(
         F.max(F.struct("last_seq", "value", "is_set")).alias("s")).select(
         "counter_key", "slice", "s.value", "s.is_set", "s.last_seq"))
     last_set = F.max(F.when(F.col("is_set"), F.col("slice"))).over(Window.partitionBy("counter_key"))
@@ -124,7 +124,7 @@ def snapshot_updates(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
         order = F.struct("w.offset", -F.col("w.batch_id"))
         return rows.groupBy("topic", "partition", "key").agg(F.max_by("w", order).alias("w")).where("w.value is not null")
 
-    return _drain_changes(latest, out, checkpoint, merge).select(
+    return drain_changes(latest, out, checkpoint, merge).select(
         "topic", "partition", decode_utf8("key").alias("key"), decode_utf8("w.value").alias("value"), "w.offset")
 
 
@@ -170,7 +170,7 @@ def order_demand(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
         return (rows.groupBy("hour_start", "product")
                 .agg(F.sum("n_orders").alias("n_orders"), F.sum("quantity").alias("quantity")).where("n_orders > 0"))
 
-    return _drain_changes(changes, out, checkpoint, merge)
+    return drain_changes(changes, out, checkpoint, merge)
 
 
 def approx_word_counts(stream: DataFrame, out: str, checkpoint: str, width: int = 1 << 15,
@@ -190,7 +190,7 @@ def approx_word_counts(stream: DataFrame, out: str, checkpoint: str, width: int
         return df.select("*", F.posexplode(F.array(*[
             F.pmod(F.xxhash64("word", F.lit(r)), F.lit(width)) for r in range(depth)])).alias("row", "col"))
 
-    sketch = _drain_changes(cells(words).groupBy("row", "col").agg(F.count(F.lit(1)).alias("n")),
+    sketch = drain_changes(cells(words).groupBy("row", "col").agg(F.count(F.lit(1)).alias("n")),
                             f"{out}/sketch", f"{checkpoint}/sketch", _largest(["row", "col"], "n"))
 
     def distinct(rows: DataFrame) -> DataFrame:
