@@ -33,9 +33,9 @@ def run_until_drained(writer: DataStreamWriter, checkpoint: str) -> StreamingQue
     return query
 
 
-def drain(stream: DataFrame, handler: Handler, checkpoint: str) -> StreamingQuery:
+def drain(stream: DataFrame, handler: Handler, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
     """Feed every batch of the backlog to ``handler(batch, batch_id)``, commit, stop."""
-    return run_until_drained(stream.writeStream.foreachBatch(handler), checkpoint)
+    return run_until_drained(stream.writeStream.outputMode(output_mode).foreachBatch(handler), checkpoint)
 
 
 def consume(stream: DataFrame, handler: Handler, checkpoint: str, every: str = "5 seconds",

@@ -87,7 +87,7 @@ def set_aside_invalid(stream: DataFrame, catalog: DataFrame, out: str, checkpoin
         write_once(checked.where("reason is not null"), epoch, f"{out}/dead_letters")
         checked.unpersist()
 
-    drain(first_receptions(stream), handler, checkpoint)
+    drain(first_receptions(stream), handler, checkpoint, "update")
     rejected = T.StructType([*stream.schema.fields, T.StructField("reason", T.StringType())])
     return read_batches(stream.sparkSession, f"{out}/dead_letters", rejected).select(*RECORD_ID, "key", "value", "reason")
 
