@@ -39,7 +39,7 @@ def range_line(topic: Column | str, partition: Column | str,
 
 
 # The rule printed above each offset range.
-RANGE_RULE = "-" * 40
+RANGE_RULE = "=" * 24
 
 
 def record_text(key: Column | str, value: Column | str,

@@ -75,7 +75,7 @@ def tag_with_ranges(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
     A range goes from the smallest offset of a (batch_id, topic, partition) to
     its largest + 1.  As soon as a batch is complete its records are written,
-    copies dropped, then its report (a range line under a rule of dashes per
+    copies dropped, then its report (a range line under a rule per
     range and the four-line text per record), and after both its positions.
     A batch that is retried after a crash replaces what it wrote.
     """
