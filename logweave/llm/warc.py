@@ -2,8 +2,9 @@
 
 A bundle is a ``.warc.zst`` file of independent frames of several records each,
 followed by a seek table (a skippable frame with the compressed and plain size
-of every frame), so usual tools read the whole file and a reader that knows a
-record's frame and offset decompresses nothing else.  Of long payloads that
+of every frame), so usual tools read the whole file.  A table maps the identifier
+of every record to its bundle, frame and offset in the plain frame: ``find_pages``
+decompresses only the frames that hold what it looks for.  Of long payloads that
 occur more than once, one record holds the payload and the others refer to it.
 """
 
@@ -14,6 +15,8 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -81,7 +84,9 @@ def parse_record(frame: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
 def write_bundles(pages: DataFrame, folder: str | None = None, min_revisit_bytes: int = 1000,
                   date: str = "1970-01-01T00:00:00Z", page_id: str = "page_id", url: str = "url",
                   page: str = "html") -> DataFrame:
-    """Write one record per row of ``pages``; returns one row per bundle: ``part, path``.
+    """Write one record per row of ``pages``; returns where each one is.
+
+    The result has ``page_id, part, path, frame, offset`` and is stored as Parquet.
 
     Of equal payloads of at least ``min_revisit_bytes`` bytes, the page with the
     largest id keeps the payload and the others refer to it; rows that repeat
@@ -100,14 +105,21 @@ def write_bundles(pages: DataFrame, folder: str | None = None, min_revisit_bytes
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
+        part = TaskContext.get().partitionId()
         frame, frames, out, path = [], [], None, ""
+        ids, starts = [], []
 
-        def close_frame() -> None:
+        def close_frame() -> pa.RecordBatch:
             data = b"".join(frame)
             packed = pack(data)
             out.write(packed)
+            places = pa.RecordBatch.from_pydict({
+                "page_id": pa.array(ids, pa.string()), "part": [part] * len(ids), "path": [path] * len(ids),
+                "frame": [len(frames)] * len(ids), "offset": starts})
             frames.append((len(packed), len(data)))
-            frame.clear()
+            for gathered in (frame, ids, starts):
+                gathered.clear()
+            return places
 
         size = 0
         for batch in batches:
@@ -118,27 +130,76 @@ def write_bundles(pages: DataFrame, folder: str | None = None, min_revisit_bytes
                 record = record_bytes(row[0].as_py() or "", row[1].as_py(), row[2].as_py(), date,
                                       row[3].as_py())
                 frame.append(record)
+                ids.append(row[0].as_py())
+                starts.append(size)
                 size += len(record)
                 if size >= FRAME_BYTES:
-                    close_frame()
+                    yield close_frame()
                     size = 0
         if out is not None:
             if frame:
-                close_frame()
+                yield close_frame()
             out.write(seek_table(frames))
             out.close()
-            yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "path": [path]})
 
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder"))
-    bundles = (rows.join(copies, "digest", "left")
-               .select(F.col("page_id").cast("string").alias("page_id"), "url", "payload",
-                       refers.cast("string").alias("holder"))
-               .mapInArrow(write, "part bigint, path string"))
-    return saved(bundles, "warc-bundles")
+    places = (rows.join(copies, "digest", "left")
+              .select(F.col("page_id").cast("string").alias("page_id"), "url", "payload",
+                      refers.cast("string").alias("holder"))
+              .mapInArrow(write, "page_id string, part bigint, path string, frame bigint, offset bigint"))
+    return saved(places.withColumn("page_id", F.col("page_id").cast(pages.schema[page_id].dataType)), "warc-records")
+
+
+def _payload(block: bytes) -> bytes:
+    return block.partition(b"\r\n\r\n")[2]
+
+
+def _read_places(places: DataFrame) -> DataFrame:
+    """The records at ``places``; each frame is read once."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for path, in_bundle in groupby(rows, itemgetter("path")):
+            with open_input(path) as file:
+                table = read_seek_table(file)
+                for number, in_frame in groupby(in_bundle, itemgetter("frame")):
+                    frame, found = read_frame(file, table[number]), []
+                    for row in in_frame:
+                        head, block, _ = parse_record(frame, row["offset"])
+                        held = head["WARC-Type"] == "response"
+                        found.append((row["page_id"], head["WARC-Target-URI"], head["WARC-Payload-Digest"],
+                                      _id(head.get("WARC-Refers-To")), _payload(block) if held else None))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(values, kind) for values, kind in zip(zip(*found, strict=True), kinds, strict=True)],
+                        ["page_id", "url", "digest", "refers_to", "payload"])
+
+    kinds = [pa.string()] * 4 + [pa.binary()]
+    return (places.select(F.col("page_id").cast("string").alias("page_id"), "path", "frame", "offset")
+            .repartition("path", "frame").sortWithinPartitions("path", "frame", "offset")
+            .mapInArrow(read, "page_id string, url string, digest string, refers_to string, payload binary"))
+
+
+def find_pages(records: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``page_id, url, payload`` of the records whose ``page_id`` is in ``wanted``.
+
+    ``records`` is what ``write_bundles`` returned.  A record that refers to
+    another gets the payload from there.  Ids without a record, and null, find nothing;
+    an id that several records have finds them all.
+    """
+    def at(ids: DataFrame) -> DataFrame:
+        return _read_places(records.join(ids.select(F.col("page_id").cast(id_type).alias("page_id")).distinct(),
+                                         "page_id", "left_semi"))
+
+    id_type = records.schema["page_id"].dataType
+    found = saved(at(wanted), "pages-found")
+    held = (at(found.where("refers_to is not null").select(F.col("refers_to").alias("page_id")))
+            .where("payload is not null").select(F.col("page_id").alias("refers_to"), "digest", F.col("payload").alias("held"))
+            .dropDuplicates(["refers_to", "digest"]))
+    return found.join(held, ["refers_to", "digest"], "left").select(
+        F.col("page_id").cast(id_type).alias("page_id"), "url", F.coalesce("payload", "held").alias("payload"))
 
 
-def read_records(bundles: DataFrame, id_type: str = "bigint") -> DataFrame:
-    """Read every bundle back: one row per record with its place and what it holds.
+def read_records(written: DataFrame, id_type: str = "bigint") -> DataFrame:
+    """Read every bundle of ``write_bundles`` back: one row per record with its place and what it holds.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1) are those of the full
     payload, also for a revisit; ``frame`` and ``offset`` lead to the record.
@@ -167,6 +228,7 @@ def read_records(bundles: DataFrame, id_type: str = "bigint") -> DataFrame:
                         ("payload_digest", pa.string()), ("record_type", pa.string()),
                         ("refers_to", pa.string()), ("path", pa.string()), ("frame", pa.int64()),
                         ("offset", pa.int64())])
+    bundles = written.select("part", "path").distinct()
     files = max(1, bundles.count())
     records = bundles.repartitionByRange(files, "part").mapInArrow(
         read, "page_id string, payload_bytes bigint, payload_digest string, record_type string, "

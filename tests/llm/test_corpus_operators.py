@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from logweave.llm import corpus_jobs, language
+from logweave.llm import corpus_jobs, language, warc
 from logweave.llm.decontaminate import ItemMatcher, benchmark_matches, remove_benchmark_passages
 from logweave.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from logweave.llm.html_text import extract_main_text, own_container, text_blocks, text_of
@@ -24,8 +24,7 @@ from logweave.llm.line_dedup import without_frequent_lines
 from logweave.llm.mixing import mixed, planned_copies
 from logweave.llm.simhash import keep_one_of_each, near_duplicates, trie_components
 from logweave.llm.token_store import TextIds, read_document, read_token_digests, write_tokens
-from logweave.llm.warc import parse_record, read_frame, read_records, read_seek_table, write_bundles
-from logweave.llm.shared import open_input
+from logweave.llm.warc import find_pages, read_records, write_bundles
 from logweave.llm.words import alnum_words
 
 # Made-up texts: shared lines, copies, near copies, empty and null ones, one of many words.
@@ -398,12 +397,27 @@ def test_archive_round_trip(spark):
     pages = spark.createDataFrame(
         [(1, "http://a.example/ü\r\nx", long), (2, None, long), (3, "http://a.example", "short"),
          (4, "http://b.example", "short"), (5, "http://c.example", None)], "page_id bigint, url string, html string")
-    found = {r.page_id: r for r in read_records(write_bundles(pages)).collect()}
+    places = write_bundles(pages)
+    found = {r.page_id: r for r in read_records(places).collect()}
     assert {i: (r.payload_bytes, r.record_type, r.refers_to) for i, r in found.items()} == {
         1: (1400, "revisit", 2), 2: (1400, "response", None), 3: (5, "response", None),
         4: (5, "response", None), 5: (0, "response", None)}
     assert found[1].payload_digest == found[2].payload_digest == hashlib.sha1(long.encode()).hexdigest()
-    with open_input(found[2].path) as file:
-        frame = read_frame(file, read_seek_table(file)[found[2].frame])
-    assert parse_record(frame, found[2].offset)[1].endswith(long.encode())
+    assert {r.page_id: (r.path, r.frame, r.offset) for r in places.collect()} == {
+        i: (r.path, r.frame, r.offset) for i, r in found.items()}
     assert read_records(write_bundles(pages.limit(0))).count() == 0
+
+
+def test_pages_are_found_by_their_ids(spark, monkeypatch):
+    # Made-up pages: two with the same id, copies of one of them, a null id, and frames of about three records.
+    rows = [(i, "http://a.example", f"page {i} " * 100) for i in range(40)]
+    rows += [(50, None, "x" * 2000), (50, "http://b.example", "y" * 2000), (41, "http://c.example", "x" * 2000),
+             (42, "http://d.example", "y" * 2000), (None, "http://e.example", "no id"), (43, "http://f.example", None)]
+    monkeypatch.setattr(warc, "FRAME_BYTES", 3000)
+    schema = "page_id bigint, url string, html string"
+    places = write_bundles(spark.createDataFrame(rows, schema).repartition(3))
+    wanted = [7, 7, 41, 42, 43, 50, 99, None]
+    found = find_pages(places, spark.createDataFrame([(i, "other") for i in wanted], "page_id bigint, url string"))
+    assert Counter((r.page_id, bytes(r.payload).decode()) for r in found.collect()) == Counter(
+        (i, page or "") for i, _, page in rows if i in wanted and i is not None)
+    assert find_pages(places, found.limit(0)).isEmpty()
