@@ -43,6 +43,10 @@ REMEMBERED_PIECES = 500_000
 LONG_PIECE = 64
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack("<%dI" % len(ids), *ids)
+
+
 class TextIds(dict):
     """Ids, as bytes, of texts; it remembers those of the pieces between white space.
 
@@ -86,6 +90,8 @@ class TextIds(dict):
         return ids
 
     def _found(self, piece: bytes) -> bytes:
+        if piece.isalpha() and self.direct and piece.islower():  # most words: small letters in ASCII
+            return _packed([token.id for token in self.model.tokenize(piece.decode())])
         word = piece.rstrip(self.marks)
         if word and len(word) < len(piece) and (word[-1:].isalnum() or word.decode("utf-8", "replace")[-1].isalpha()):
             return self[word] + self[piece[len(word):]]
@@ -98,8 +104,7 @@ class TextIds(dict):
             if not self.letters_apart or self.normal(text) != text:
                 return self._encoded(piece)
             text = "".join(map(self._symbol, text))
-        found = [token.id for token in self.model.tokenize(text)]
-        return struct.pack(f"<{len(found)}I", *found)
+        return _packed([token.id for token in self.model.tokenize(text)])
 
     def _symbol(self, letter: str) -> str:
         """A letter as the model gets it."""
@@ -108,8 +113,7 @@ class TextIds(dict):
         return self.symbols[letter]
 
     def _encoded(self, text: bytes) -> bytes:
-        found = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(found)}I", *found)
+        return _packed(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids)
 
     def of(self, text: bytes) -> bytes:
         if len(self) > REMEMBERED_PIECES:  # pieces in use come back from the older generation
@@ -187,8 +191,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int = 1, folder:
                 out = open_output(path)
                 out.write(MAGIC + hashlib.sha256(shared.value).digest())
             ids.append(batch.column("doc_id"))
-            for value in batch.column("text"):
-                tokens = known.of(value.as_py() or b"") + end
+            for value in batch.column("text").to_pylist():
+                tokens = known.of(value or b"") + end
                 frame = pack(tokens)
                 out.write(frame)
                 places.append((at, len(frame), len(tokens) // 4))
