@@ -38,7 +38,8 @@ def _new_records(columns: list[str]) -> Callable:
         new = ~seen[bits]
         seen[bits] = True
         state.update((np.packbits(seen).tobytes(),))
-        yield rows.loc[new, columns]
+        if new.any():
+            yield rows.loc[new, columns]
     return take
 
 
