@@ -1,6 +1,6 @@
 """Physical plans: one exchange for word counts, pushdown, no Python in hot paths."""
 
-from logweave.plans import commit_reports, counter_reports, key_reports, offset_reports, text_reports
+from logweave.plans import commit_reports, counter_reports, key_reports, log_reads, offset_reports, text_reports
 
 
 def plan(df):
@@ -35,3 +35,7 @@ def test_counters_read_their_table_once(spark, sf001):
 def test_start_positions_reach_the_scan(spark, sf001):
     p = plan(commit_reports.shared_group_resume(spark, sf001))
     assert p.count("FileScan") == 1 and "GreaterThanOrEqual(offset," in p.partition("PushedFilters")[2]
+
+
+def test_committed_records_read_their_log_twice(spark, odd):
+    assert plan(log_reads.scan_committed(spark, odd)).count("FileScan") == 2
