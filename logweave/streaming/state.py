@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -130,23 +131,32 @@ def snapshot_updates(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
 # An order as it is sent: digits, a product without white space, a quantity, and any text after a space.
 ORDER = r"(?s)\Aorder ([0-9]+) for product ([^\p{IsWhite_Space}]+) qty ([0-9]{1,9})(?: .*)?\z"
-ORDER_STATE = "batch_id long, partition int, offset long, hour_start timestamp, product string, quantity long"
+ORDER_PLACE = ["batch_id", "partition", "offset"]
 DEMAND = "hour_start timestamp, product string, n_orders long, quantity long"
 
 
+def _first_rows(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.sort_values(ORDER_PLACE).drop_duplicates("order_no")
+
+
+def _packed(rows: pd.DataFrame) -> bytes:
+    table, packed = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table)
+    return packed.getvalue().to_pybytes()
+
+
 def _correct_demand(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the hourly totals when an order is first seen, or an earlier row of it turns up."""
-    place = ["batch_id", "partition", "offset"]
-    first = min((frame.sort_values(place).iloc[0] for frame in frames), key=lambda row: tuple(row[place]))
-    known = state.get if state.exists else None
-    changes = []
-    if known is None or tuple(first[place]) < known[:3]:
-        changes.append((first["hour_start"], first["product"], 1, first["quantity"]))
-        if known is not None:
-            changes.append((pd.Timestamp(known[3]), known[4], -1, -known[5]))
-        state.update((int(first["batch_id"]), int(first["partition"]), int(first["offset"]),
-                      first["hour_start"].to_pydatetime(), first["product"], int(first["quantity"])))
-    yield pd.DataFrame(changes, columns=["hour_start", "product", "n_orders", "quantity"])
+    """Changes of the hourly totals when orders are first seen, or earlier rows of them turn up."""
+    come = _first_rows(pd.concat([_first_rows(frame) for frame in frames])).drop(columns="slice")
+    known = pa.ipc.open_stream(bytes(state.get[0])).read_pandas() if state.exists else come.iloc[:0]
+    first = _first_rows(pd.concat([known.assign(n_orders=0), come.assign(n_orders=1)]))
+    added = first[first["n_orders"] == 1]
+    if len(added):
+        replaced = known[known["order_no"].isin(added["order_no"])]
+        state.update((_packed(first.drop(columns="n_orders")),))
+        changes = pd.concat([added, replaced.assign(n_orders=-1, quantity=-replaced["quantity"])])
+        yield changes.groupby(["hour_start", "product"], as_index=False)[["n_orders", "quantity"]].sum()
 
 
 def order_demand(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -154,17 +164,19 @@ def order_demand(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
     An order is identified by its number, and its valid row with the smallest
     (batch_id, partition, offset) counts, in the hour of its own timestamp.  State
-    holds that row per order; if an earlier one comes later, the totals are
-    corrected.  The table ``out`` is up to date after every micro-batch.  Values
-    that are no valid UTF-8 or read otherwise are left out.
+    holds that row of every order; if an earlier one comes later, the totals are
+    corrected.  Orders whose numbers differ in the last four digits only share one
+    state, so a call handles thousands of them, and no more than about 11,000.  The
+    table ``out`` is up to date after every micro-batch.  Values that are no valid
+    UTF-8 or read otherwise are left out.
     """
     value = F.col("value").cast("string")
     orders = (stream.where(F.is_valid_utf8(value) & value.rlike(ORDER)).select(
         F.regexp_extract(value, ORDER, 1).alias("order_no"), "batch_id", "partition", "offset",
         F.date_trunc("hour", "timestamp").alias("hour_start"), F.regexp_extract(value, ORDER, 2).alias("product"),
         F.regexp_extract(value, ORDER, 3).cast("bigint").alias("quantity")))
-    changes = orders.groupBy("order_no").applyInPandasWithState(
-        _correct_demand, DEMAND, ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
+    changes = orders.withColumn("slice", F.left("order_no", F.length("order_no") - 4)).groupBy("slice").applyInPandasWithState(
+        _correct_demand, DEMAND, "orders binary", "update", GroupStateTimeout.NoTimeout)
 
     def merge(rows: DataFrame) -> DataFrame:
         return (rows.groupBy("hour_start", "product")

@@ -335,6 +335,17 @@ def test_order_demand_corrects_itself(spark, work):
     assert run() == {(7, "sku-c"): (1, 5), (8, "sku-a"): (2, 6), (2, "sku-a"): (1, 1)}
 
 
+def test_orders_with_near_numbers_share_state(spark, work):
+    landing, hour = f"{work}/landing", dt.datetime(2026, 11, 1, 7)
+    numbers = [*map(str, range(9_000, 11_000)), "09000", "7"]
+    for batch in (0, 1):  # the second batch sends all orders again
+        land(landing, batch, [rec(batch, "order_record", 0, i, None, f"order {no} for product a qty 2".encode(), hour)
+                              for i, no in enumerate(numbers)])
+    got = state.order_demand(stream(spark, landing), f"{work}/out", f"{work}/ck").collect()
+    assert [(r.n_orders, r.quantity) for r in got] == [(2002, 4004)]
+    assert spark.read.format("statestore").load(f"{work}/ck").count() == 3  # "", "0" and "1"
+
+
 def test_every_batch_is_measured(spark, work):
     landing = f"{work}/landing"
     for batch in range(105):  # more than Spark keeps reports of
