@@ -16,10 +16,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(found)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names in a folder in order; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Names in a folder that match a glob ``pattern``, in order; none if it does not exist."""
     files, found = _open(spark, folder)
-    return sorted(s.getPath().getName() for s in files.listStatus(found)) if files.exists(found) else []
+    if not files.exists(found):
+        return []
+    wanted = spark.sparkContext._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return sorted(s.getPath().getName() for s in files.listStatus(found, wanted))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -41,7 +41,7 @@ def write_once(batch: DataFrame, epoch: int, path: str, partition_by: Iterable[s
     folder written.
     """
     spark = batch.sparkSession
-    attempts = [n for n in list_names(spark, f"{path}/commits") if int(n.split("-")[0]) == epoch]
+    attempts = list_names(spark, f"{path}/commits", f"{epoch:012d}-*")
     name = f"{epoch:012d}-{len(attempts):04d}-{uuid.uuid4().hex[:8]}"
     folder = f"{path}/data/write={name}"
     batch.write.partitionBy(*partition_by).parquet(folder)

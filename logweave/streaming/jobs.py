@@ -19,6 +19,7 @@ from logweave.functions.layouts import RANGE_RULE, pair_line, range_line, record
 from logweave.functions.text import decode_utf8
 from logweave.operators.offsets import BATCH_PARTITION
 from logweave.operators.records import record_columns
+from logweave.session import settings
 from logweave.sinks.files import list_names
 from logweave.sinks.tables import committed_folders, read_batches, write_once
 from logweave.sinks.text import escape_line, read_written_lines
@@ -218,15 +219,17 @@ def measured_batches(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
     Every row is decoded and written out.  Figures are those that the running
     query reports: rows received, and the time from the start of a micro-batch to
-    its commit.  Each micro-batch has to hold the rows of one ``batch_id``.
+    its commit.  Each micro-batch has to hold the rows of one ``batch_id``.  The row
+    groups of a large landed file are dealt to all cores.
     """
     spark, name = stream.sparkSession, f"measured-{uuid.uuid4().hex}"
     log = ProgressLog(spark, f"{out}/progress", name)
     spark.streams.addListener(log)
     try:
-        run_until_drained(stream.writeStream.queryName(name).foreachBatch(
-            lambda batch, epoch: write_once(decoded(batch.select(*RECEIVED_COLUMNS)), epoch, f"{out}/rows",
-                                            ["batch_id"])), checkpoint)
+        with settings(spark, {"spark.sql.files.openCostInBytes": "256k"}):  # also the smallest part of a file
+            run_until_drained(stream.writeStream.queryName(name).foreachBatch(
+                lambda batch, epoch: write_once(decoded(batch.select(*RECEIVED_COLUMNS)), epoch, f"{out}/rows",
+                                                ["batch_id"])), checkpoint)
         log.ended.wait(60)  # reports arrive in order, the end last
     finally:
         spark.streams.removeListener(log)

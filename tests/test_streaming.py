@@ -355,6 +355,20 @@ def test_every_batch_is_measured(spark, work):
     assert all(r.duration_ms >= 1 and r.rows_per_second == r.n_rows * 1000 / r.duration_ms for r in got)
 
 
+def test_cores_share_a_large_landed_file(spark, work):
+    landing = f"{work}/landing"
+    os.makedirs(_local(landing))
+    rows = pa.table({n: pa.array([r[n] for r in (rec(5, "a", 0, i, None, os.urandom(1000)) for i in range(3000))], ARROW.field(n).type)
+                     for n in ARROW.names})
+    pq.write_table(rows, f"{_local(landing)}/large.parquet", row_group_size=250)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    got = jobs.measured_batches(stream(spark, landing), f"{work}/out", f"{work}/ck").collect()
+    assert [(r.batch_id, r.n_rows) for r in got] == [(5, 3000)]
+    folder = f"{work}/out/rows/data/{list_names(spark, f'{work}/out/rows/data')[0]}/batch_id=5"
+    assert len(list_names(spark, folder, "part-*")) > 1  # one per task
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+
+
 def test_an_empty_log_gives_empty_tables(spark, work):
     landing = f"{work}/landing"
     os.makedirs(_local(landing))
