@@ -86,13 +86,24 @@ def dedup_records(raw: DataFrame) -> DataFrame:
 def redelivered_records(raw: DataFrame) -> DataFrame:
     """Records received in two or more distinct batches.
 
-    Exact copies inside one batch do not qualify.
+    Exact copies inside one batch do not qualify.  What a batch received of 64
+    neighbouring offsets is one row with a bit for each, so what has to be kept in
+    memory are ranges.  Only those that two batches have bits in common of are
+    taken apart into records.
     """
-    return (raw.groupBy(*RECORD_ID)
-            .agg(F.countDistinct("batch_id").alias("n_batches"),
-                 F.min("batch_id").alias("first_batch_id"),
-                 F.max("batch_id").alias("last_batch_id"))
-            .filter(F.col("n_batches") >= 2))
+    neighbours = ["topic", "partition", F.shiftright("offset", 6).alias("range")]
+    received = raw.where("batch_id is not null").groupBy(*neighbours, "batch_id").agg(
+        F.expr("bit_or(shiftleft(1L, int(coalesce(offset & 63, 0))))").alias("bits"))
+    shared = (received.groupBy("topic", "partition", "range")
+              .agg(F.collect_list(F.struct("batch_id", "bits")).alias("batches"),
+                   F.sum(F.bit_count("bits")).alias("n_received"), F.bit_count(F.bit_or("bits")).alias("n_offsets"))
+              .where("n_received > n_offsets"))
+    return (shared.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+            .withColumn("batches", F.expr("filter(batches, b -> getbit(b.bits, bit) = 1).batch_id"))
+            .where(F.size("batches") >= 2)
+            .select("topic", "partition", (F.shiftleft("range", 6) + F.col("bit")).alias("offset"),
+                    F.size("batches").cast("bigint").alias("n_batches"),
+                    F.array_min("batches").alias("first_batch_id"), F.array_max("batches").alias("last_batch_id")))
 
 
 def malformed_values(records: DataFrame) -> DataFrame:

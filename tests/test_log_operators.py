@@ -1,5 +1,7 @@
 """Record, offset, key and counter operators on small hand-made logs."""
 
+import re
+
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from logweave.operators.counters import counter_trace, counter_values, global_co
 from logweave.operators.keys import top_keys
 from logweave.operators.offsets import offset_gaps, offset_ranges, positions, with_ranges
 from logweave.operators.ordered import previous_in_order
-from logweave.operators.records import decode_records, distinct_records, malformed_values
+from logweave.operators.records import decode_records, distinct_records, malformed_values, redelivered_records
 
 RAW = ("topic string, partition int, offset long, key binary, value binary, "
        "batch_id long, msg_id long")
@@ -122,6 +124,16 @@ def test_counter_trace_across_slices(spark):
 COMMITS = "group_id string, topic string, partition int, next_offset long, committed_at timestamp"
 
 
+def test_redelivered_records_are_found_in_ranges(spark):
+    got = [("a", 0, o, b) for b in (1, 2) for o in range(640 * b, 640 * b + 640)]  # nothing twice
+    again = [("a", 0, 63, 4), ("a", 0, 63, 9), ("a", 0, 63, 9), ("a", 0, 640, 3), ("a", 0, 640, 2), ("a", 1, 64, 5), ("a", 1, 64, 5),
+             ("a", 0, -1, 7), ("a", 0, -1, 8)]
+    found = redelivered_records(spark.createDataFrame(got + again, "topic string, partition int, offset long, batch_id long"))
+    assert sorted(map(tuple, found.collect())) == [("a", 0, -1, 2, 7, 8), ("a", 0, 63, 2, 4, 9), ("a", 0, 640, 3, 1, 3)]
+    assert "hashpartitioning(topic#" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(r"hashpartitioning\([^)]*offset#", plan)  # no shuffle has a row per record
+
+
 def test_positions_regressions_and_lag(spark):
     import datetime as dt
 
