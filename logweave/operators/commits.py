@@ -72,13 +72,13 @@ def positions_since(raw: DataFrame, since: str) -> DataFrame:
             .groupBy("topic", "partition").agg(F.min("offset").alias("start_offset")))
 
 
-def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
+def consumer_lag(commits: DataFrame, records: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Position, log end, lag and pending records per group and partition.
 
-    ``n_pending`` counts distinct offsets at or after the position.
+    ``n_pending`` counts distinct offsets at or after the position, in blocks of ``block`` offsets.
     """
     found = latest_positions(commits).select(*GROUP_PARTITION, F.col("next_offset").alias("position"))
-    return count_around(found, records).select(
+    return count_around(found, records, block).select(
         *GROUP_PARTITION, "position", "end_offset",
         (F.col("end_offset") - F.col("position")).alias("lag"), F.col("n_from").alias("n_pending"))
 
